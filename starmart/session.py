@@ -1,8 +1,8 @@
 """SparkSession settings the jobs are designed for.
 
 Adaptive execution re-plans joins and partition counts from runtime sizes and splits skewed join
-partitions (a single customer or supplier may hold a large share of rows); the session time zone
-is pinned so zoneless timestamps render identically everywhere.
+partitions (a single customer or supplier may hold a large share of rows). The jobs use zoneless
+timestamps and dates only, so they never depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -33,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starm
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.session.timeZone", "UTC")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
