@@ -20,10 +20,13 @@ class TwoRuns:
 
     def __init__(self, spark: SparkSession, source_dir: str, store: bool = True):
         self.spark = spark
-        self.first = RunLayers(spark, first_delivery(source_dir))
-        self.second = RunLayers(spark, second_delivery(source_dir))
         self.store = store
         self._work: StateLocation | None = None
+        self.first = RunLayers(spark, first_delivery(source_dir), self._staging_dir("first"))
+        self.second = RunLayers(spark, second_delivery(source_dir), self._staging_dir("second"))
+
+    def _staging_dir(self, run: str) -> str | None:
+        return self.work.relation_path(f"staging_{run}") if self.store else None
 
     @property
     def work(self) -> StateLocation:

@@ -56,7 +56,7 @@ def scd2(
 ) -> DataFrame:
     """Apply a full extract ``source`` to ``history`` (``None`` on the first run)."""
     keys = list(keys)
-    if validate:
+    if validate and history is not None:
         require_unique_keys(source, keys, "history source")
     if history is None:
         return source.withColumn(VALID_FROM, F.col(updated_at)).withColumn(

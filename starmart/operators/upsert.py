@@ -71,10 +71,13 @@ def incremental_load(
     cursor: str,
     validate: bool = True,
 ) -> DataFrame:
-    """Full load when there is no target; otherwise high-water filter, column sync and upsert."""
+    """Full load when there is no target; otherwise high-water filter, column sync and upsert.
+
+    Only a merge can multiply rows, so the kept batch (usually a small slice of the target) is
+    checked for NULL or repeated keys before it is merged. A full load merges nothing; its keys are
+    checked on the stored result by the quality report.
+    """
     if target is None:
-        if validate:
-            require_unique_keys(batch, keys, "initial load")
         return batch
     kept = after_high_water(batch, cursor, high_water_mark(target, cursor))
     if validate:

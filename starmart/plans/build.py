@@ -29,9 +29,9 @@ class WarehouseRun:
     def __init__(self, spark: SparkSession, delivery: Delivery, out: str, previous: str | None = None):
         self.spark = spark
         self.delivery = delivery
-        self.layers = RunLayers(spark, delivery)
         self.previous = StateLocation(previous) if previous else None
         self.state = StateLocation(out)
+        self.layers = RunLayers(spark, delivery, materialize_to=self.state.relation_path("staging"))
         self.stored: dict[str, DataFrame] = {}
 
     def _prior(self, name: str) -> DataFrame | None:

@@ -17,10 +17,23 @@ from starmart.sources import Delivery
 class RunLayers:
     """Staging and intermediate relations of one run."""
 
-    def __init__(self, spark: SparkSession, delivery: Delivery):
+    def __init__(self, spark: SparkSession, delivery: Delivery, materialize_to: str | None = None):
         self.spark = spark
         self.delivery = delivery
         self.as_of = delivery.as_of
+        self.materialize_to = materialize_to
+
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a relation that several consumers read once per run, and read it back.
+
+        Staged lines and orders feed both facts and the quality report; storing them once cuts
+        the lineage and saves recomputing their dedupe windows for every consumer.
+        """
+        if self.materialize_to is None:
+            return df
+        path = f"{self.materialize_to.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, kind: str) -> DataFrame:
         return self.delivery.read(self.spark, kind)
@@ -35,23 +48,25 @@ class RunLayers:
 
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.customer_feed)
+        return self._kept("stg_customers", staging.stg_customers(self.customer_feed))
 
     @cached_property
     def stg_nations(self) -> DataFrame:
-        return staging.stg_nations(self.nation_feed)
+        # Nations and regions are small, fixed-size lookups read by several joins of the run;
+        # keeping them in executor memory saves re-reading and re-deduplicating them per join.
+        return staging.stg_nations(self.nation_feed).cache()
 
     @cached_property
     def stg_regions(self) -> DataFrame:
-        return staging.stg_regions(self.raw("region"), self.as_of)
+        return staging.stg_regions(self.raw("region"), self.as_of).cache()
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw("orders"), self.as_of)
+        return self._kept("stg_orders", staging.stg_orders(self.raw("orders"), self.as_of))
 
     @cached_property
     def stg_lineitems(self) -> DataFrame:
-        return staging.stg_lineitems(self.raw("lineitem"), self.as_of)
+        return self._kept("stg_lineitems", staging.stg_lineitems(self.raw("lineitem"), self.as_of))
 
     @cached_property
     def int_customer(self) -> DataFrame:
