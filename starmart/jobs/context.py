@@ -93,11 +93,13 @@ class TwoRuns:
 
     @cached_property
     def fact_sales_2(self) -> DataFrame:
-        return self._keep("fact_sales_2", marts.fact_sales(self.fact_sales_1, self.sales_batch_2))
+        stage = (lambda df: self.work.write("batch_sales_2", df)) if self.store else None
+        return self._keep("fact_sales_2", marts.fact_sales(self.fact_sales_1, self.sales_batch_2, stage=stage))
 
     @cached_property
     def fact_orders_2(self) -> DataFrame:
-        return self._keep("fact_orders_2", marts.fact_orders(self.fact_orders_1, self.orders_batch_2))
+        stage = (lambda df: self.work.write("batch_orders_2", df)) if self.store else None
+        return self._keep("fact_orders_2", marts.fact_orders(self.fact_orders_1, self.orders_batch_2, stage=stage))
 
     @cached_property
     def dim_customer_2(self) -> DataFrame:

@@ -8,7 +8,7 @@ deleted. The target is never modified in place: callers write the result to a ne
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,16 +70,22 @@ def incremental_load(
     keys: Sequence[str],
     cursor: str,
     validate: bool = True,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Full load when there is no target; otherwise high-water filter, column sync and upsert.
 
     Only a merge can multiply rows, so the kept batch (usually a small slice of the target) is
     checked for NULL or repeated keys before it is merged. A full load merges nothing; its keys are
-    checked on the stored result by the quality report.
+    checked on the stored result by the quality report. ``stage`` (optional) stores the kept batch
+    and returns the stored copy.
     """
     if target is None:
         return batch
     kept = after_high_water(batch, cursor, high_water_mark(target, cursor))
+    if stage is not None:
+        # Store the kept batch once: the key check, the broadcast size check and the merge then
+        # read it back instead of recomputing the batch's joins three times.
+        kept = stage(kept)
     if validate:
         require_unique_keys(kept, keys, "incremental batch")
     return upsert(sync_columns(target, kept), kept, keys)

@@ -181,8 +181,11 @@ def fact_net_total_parity(fact_sales: DataFrame, fact_orders: DataFrame) -> Data
     def monthly(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(year_month("order_date").alias("year_month")).agg(F.sum("net_amount").alias(name))
 
-    joined = monthly(fact_sales, "s").join(monthly(fact_orders, "o"), "year_month", "full_outer")
-    # year_month is NULL for NULL order dates; a null-safe full join keeps that group as one row.
+    sales, orders = monthly(fact_sales, "s"), monthly(fact_orders, "o").withColumnRenamed("year_month", "_ym")
+    # NULL order dates form one month group; a null-safe full join keeps that group as one row.
+    joined = sales.join(orders, sales["year_month"].eqNullSafe(orders["_ym"]), "full_outer").select(
+        F.coalesce(F.col("year_month"), F.col("_ym")).alias("year_month"), "s", "o"
+    )
     s = F.coalesce(F.col("s"), F.lit(0)).cast(DEC)
     o = F.coalesce(F.col("o"), F.lit(0)).cast(DEC)
     return joined.select("year_month", s.alias("sales_net"), o.alias("orders_net"), (s == o).alias("equal"))

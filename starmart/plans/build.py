@@ -37,6 +37,9 @@ class WarehouseRun:
     def _prior(self, name: str) -> DataFrame | None:
         return self.previous.read(self.spark, name) if self.previous else None
 
+    def _stage(self, name: str):
+        return lambda df: self.state.write(f"batches/{name}", df)
+
     def steps(self) -> Iterator[str]:
         """Run step by step, yielding each step's name once its output is stored."""
         spark, layers, as_of = self.spark, self.layers, self.delivery.as_of
@@ -67,12 +70,12 @@ class WarehouseRun:
 
         keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
         sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
-        sales = marts.fact_sales(self._prior("fact_sales"), sales_batch)
+        sales = marts.fact_sales(self._prior("fact_sales"), sales_batch, stage=self._stage("fact_sales"))
         self.stored["fact_sales"] = self.state.write("fact_sales", sales)
         yield "fact_sales"
 
         orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
-        orders = marts.fact_orders(self._prior("fact_orders"), orders_batch)
+        orders = marts.fact_orders(self._prior("fact_orders"), orders_batch, stage=self._stage("fact_orders"))
         self.stored["fact_orders"] = self.state.write("fact_orders", orders)
         yield "fact_orders"
 

@@ -101,11 +101,11 @@ def fact_orders_batch(orders: DataFrame, lines: DataFrame, keys: DataFrame, as_o
     )
 
 
-def fact_sales(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+def fact_sales(target: DataFrame | None, batch: DataFrame, stage=None) -> DataFrame:
     """Sales fact after a run: full load, or rows shipped past the stored mark upserted by line key."""
-    return incremental_load(target, batch, ["sales_line_key"], "ship_date")
+    return incremental_load(target, batch, ["sales_line_key"], "ship_date", stage=stage)
 
 
-def fact_orders(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+def fact_orders(target: DataFrame | None, batch: DataFrame, stage=None) -> DataFrame:
     """Order fact after a run: full load, or orders dated past the stored mark upserted by order id."""
-    return incremental_load(target, batch, ["order_id"], "order_date")
+    return incremental_load(target, batch, ["order_id"], "order_date", stage=stage)
