@@ -31,6 +31,22 @@ DEPENDENCIES: dict[str, list[str]] = {
     "fact_sales_initial": ["int_sales", "customer_version_keys"],
     "fact_orders_initial": ["int_orders", "customer_version_keys"],
     "revenue_by_region": ["fact_sales_initial", "dim_geography"],
+    "raw_line_key_duplicates": [],
+    "orphan_lines": ["stg_lineitems", "stg_orders"],
+    "orders_without_lines": ["stg_orders", "stg_lineitems"],
+    "negative_net_amount_lines": ["fact_sales_initial"],
+    "discount_tax_range_violations": ["fact_sales_initial"],
+    "mart_row_counts": ["fact_sales_initial", "fact_orders_initial", "dim_customer_initial"],
+    "revenue_by_nation_month": ["fact_sales_initial", "dim_geography"],
+    "shipping_delay_by_mode": ["fact_sales_initial"],
+    "late_delivery_rate_by_mode": ["fact_sales_initial"],
+    "return_rate_by_region": ["fact_sales_initial", "dim_geography"],
+    "customer_order_recency": ["fact_orders_initial"],
+    "fact_net_total_parity": ["fact_sales_initial", "fact_orders_initial"],
+    "order_total_reconciliation": ["int_orders", "stg_lineitems"],
+    "customer_nation_orphans": ["int_customer", "stg_nations", "stg_regions"],
+    "top_customers_by_net_amount": ["fact_sales_initial"],
+    "daily_order_calendar": ["fact_orders_initial"],
 }
 
 

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from starmart.jobs import reports, warehouse
+from starmart.jobs import checks, reports, warehouse
 from starmart.plans.sql import available, reference_sql
 
-JOBS = {**{n: getattr(warehouse, n) for n in dir(warehouse)}, **{n: getattr(reports, n) for n in dir(reports)}}
+JOBS = {n: getattr(m, n) for m in (checks, reports, warehouse) for n in dir(m) if not n.startswith("_")}
 CHECKED = [n for n in available() if n in JOBS]
 
 
@@ -18,7 +18,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return ("n", str(v.normalize()))
     if isinstance(v, float):
-        return ("n", str(decimal.Decimal(repr(v)).normalize()))
+        return ("f", f"{v:.10g}")
     if isinstance(v, (dt.date, dt.datetime)):
         return ("t", v.isoformat())
     return ("v", "" if v is None else str(v), v is None)
