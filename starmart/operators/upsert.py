@@ -71,17 +71,19 @@ def incremental_load(
     cursor: str,
     validate: bool = True,
     stage: Callable[[DataFrame], DataFrame] | None = None,
+    mark: dt.date | None = None,
 ) -> DataFrame:
     """Full load when there is no target; otherwise high-water filter, column sync and upsert.
 
     Only a merge can multiply rows, so the kept batch (usually a small slice of the target) is
     checked for NULL or repeated keys before it is merged. A full load merges nothing; its keys are
     checked on the stored result by the quality report. ``stage`` (optional) stores the kept batch
-    and returns the stored copy.
+    and returns the stored copy. ``mark`` is the target's high-water mark when the caller already
+    knows it (kept with the stored state), which saves scanning the target's cursor column.
     """
     if target is None:
         return batch
-    kept = after_high_water(batch, cursor, high_water_mark(target, cursor))
+    kept = after_high_water(batch, cursor, mark if mark is not None else high_water_mark(target, cursor))
     if stage is not None:
         # Store the kept batch once: the key check, the broadcast size check and the merge then
         # read it back instead of recomputing the batch's joins three times.

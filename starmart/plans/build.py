@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import high_water_mark
 from starmart.plans import marts
 from starmart.plans.layers import RunLayers
 from starmart.plans.quality import quality_report
@@ -33,6 +34,7 @@ class WarehouseRun:
         self.state = StateLocation(out)
         self.layers = RunLayers(spark, delivery, materialize_to=self.state.relation_path("staging"))
         self.stored: dict[str, DataFrame] = {}
+        self.marks: dict = {}
 
     def _prior(self, name: str) -> DataFrame | None:
         return self.previous.read(self.spark, name) if self.previous else None
@@ -69,14 +71,19 @@ class WarehouseRun:
         yield "dim_date"
 
         keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
+        prior_marks = self._prior_marks()
         sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
-        sales = marts.fact_sales(self._prior("fact_sales"), sales_batch, stage=self._stage("fact_sales"))
+        sales = marts.fact_sales(self._prior("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
+                                 mark=prior_marks.get("fact_sales"))
         self.stored["fact_sales"] = self.state.write("fact_sales", sales)
+        self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
         yield "fact_sales"
 
         orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
-        orders = marts.fact_orders(self._prior("fact_orders"), orders_batch, stage=self._stage("fact_orders"))
+        orders = marts.fact_orders(self._prior("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
+                                   mark=prior_marks.get("fact_orders"))
         self.stored["fact_orders"] = self.state.write("fact_orders", orders)
+        self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
         yield "fact_orders"
 
         checked = {
@@ -92,9 +99,33 @@ class WarehouseRun:
         self.stored["quality_report"] = self.state.write("quality_report", quality_report(checked, as_of))
         yield "quality_report"
 
+        marks = spark.createDataFrame(
+            [(name, mark) for name, mark in self.marks.items()], "relation string, high_water date"
+        )
+        self.state.write("marks", marks.coalesce(1))
         self.summary = self.state.commit(spark, self._summary())
         yield "commit"
 
+    def _prior_marks(self) -> dict:
+        """High-water marks kept with the previous state, so its facts need no scan to find them."""
+        if self.previous is None:
+            return {}
+        try:
+            rows = self.previous.read(self.spark, "marks").collect()
+        except Exception:
+            return {}
+        return {r["relation"]: r["high_water"] for r in rows}
+
+    def _new_mark(self, name: str, cursor: str, prior_marks: dict):
+        """The stored fact's mark: the previous mark advanced by the merged batch only.
+
+        A first load has no batch apart from the fact itself, so its mark is read from the fact.
+        """
+        if name not in prior_marks:
+            return high_water_mark(self.stored[name], cursor)
+        batch_mark = high_water_mark(self.spark.read.parquet(self.state.relation_path(f"batches/{name}")), cursor)
+        return max(prior_marks[name], batch_mark)
+
     def _summary(self) -> DataFrame:
         parts = [
             self.stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -101,11 +101,15 @@ def fact_orders_batch(orders: DataFrame, lines: DataFrame, keys: DataFrame, as_o
     )
 
 
-def fact_sales(target: DataFrame | None, batch: DataFrame, stage=None) -> DataFrame:
+SALES_CURSOR = "ship_date"
+ORDERS_CURSOR = "order_date"
+
+
+def fact_sales(target: DataFrame | None, batch: DataFrame, stage=None, mark=None) -> DataFrame:
     """Sales fact after a run: full load, or rows shipped past the stored mark upserted by line key."""
-    return incremental_load(target, batch, ["sales_line_key"], "ship_date", stage=stage)
+    return incremental_load(target, batch, ["sales_line_key"], SALES_CURSOR, stage=stage, mark=mark)
 
 
-def fact_orders(target: DataFrame | None, batch: DataFrame, stage=None) -> DataFrame:
+def fact_orders(target: DataFrame | None, batch: DataFrame, stage=None, mark=None) -> DataFrame:
     """Order fact after a run: full load, or orders dated past the stored mark upserted by order id."""
-    return incremental_load(target, batch, ["order_id"], "order_date", stage=stage)
+    return incremental_load(target, batch, ["order_id"], ORDERS_CURSOR, stage=stage, mark=mark)
