@@ -19,7 +19,7 @@ from starmart.operators import high_water_mark
 from starmart.plans import marts
 from starmart.plans.layers import RunLayers
 from starmart.plans.quality import quality_report
-from starmart.sources import Delivery, StateLocation, publish_view
+from starmart.sources import Delivery, StateLocation, publish_table, publish_view
 
 STORED_RELATIONS = ["customer_history", "geography_history", "dim_date", "fact_sales", "fact_orders"]
 
@@ -67,7 +67,9 @@ class WarehouseRun:
         publish_view(dim_customer, "marts", "dim_customer")
         publish_view(dim_geography, "marts", "dim_geography")
 
-        self.stored["dim_date"] = self.state.write("dim_date", marts.dim_date(spark, as_of))
+        self.stored["dim_date"] = publish_table(
+            marts.dim_date(spark, as_of), self.state.relation_path("dim_date"), marts.CALENDAR_DESCRIPTIONS
+        )
         yield "dim_date"
 
         keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])

@@ -18,6 +18,16 @@ from starmart.plans.intermediate import SALES_COLUMNS, int_orders, int_sales
 
 CALENDAR_START = "1992-01-01"
 
+# Column descriptions stored with the calendar table.
+CALENDAR_DESCRIPTIONS = {
+    "date_day": "Calendar day, one row per day from 1992-01-01 through the run date",
+    "day_of_week_iso": "ISO weekday, Monday 1 to Sunday 7",
+    "week_of_year": "ISO week of the year",
+    "year_month": "Year and month as yyyy-MM",
+    "month_end_date": "Last day of the month",
+    "is_weekend": "True on Saturday and Sunday",
+}
+
 
 def customer_history(history: DataFrame | None, customers: DataFrame, as_of: str) -> DataFrame:
     """Type-2 history of ``int_customer`` keyed on ``customer_id``."""

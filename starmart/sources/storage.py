@@ -82,10 +82,12 @@ def publish_view(df: DataFrame, layer: str, name: str) -> str:
     return view
 
 
-def publish_table(df: DataFrame, path: str, description: str | None = None) -> DataFrame:
-    """Fully rebuild a stored relation at ``path``; the description travels in the Parquet metadata."""
+def publish_table(df: DataFrame, path: str, descriptions: dict[str, str] | None = None) -> DataFrame:
+    """Fully rebuild a stored relation at a fresh ``path``, with optional column descriptions.
+
+    Descriptions travel as column comments in the stored schema, so every reader sees them.
+    """
     out = df
-    if description:
-        out = df.select(*[F.col(c) for c in df.columns])
-        out = out.withMetadata(df.columns[0], {"relation_description": description}) if df.columns else out
+    for col, text in (descriptions or {}).items():
+        out = out.withMetadata(col, {"comment": text})
     return write_relation(out, path)
