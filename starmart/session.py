@@ -7,6 +7,12 @@ timestamps and dates only, so they never depend on the session time zone.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -38,3 +44,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starm
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package: Spark sends it to them unless PYTHONPATH already names its folder."""
+    home = Path(__file__).resolve().parents[1]
+    if str(home) not in os.environ.get("PYTHONPATH", "").split(os.pathsep):
+        _send(spark.sparkContext.applicationId, home)
+
+
+@lru_cache(maxsize=1)
+def _send(application: str, home: Path) -> None:
+    archive = Path(tempfile.mkdtemp(prefix=f"{application}-")) / "starmart"  # read by the driver alone
+    SparkSession.active().sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", home, "starmart"))
