@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import codec, packing, token_counts, token_files
+from starmart.llm import codec, packing, quality, token_counts, token_files
 from starmart.sources.storage import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -26,6 +26,10 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/labels.parquet")
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token pieces with the training sequence and the place there that each is packed into."""
     return pack_documents(documents(spark, source_dir))
@@ -63,3 +67,11 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text counts and whether the quality rules keep it."""
+    judged = quality.judge_quality(documents(spark, source_dir), labels(spark, source_dir))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"
+    )
