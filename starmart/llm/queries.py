@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import codec, packing, quality, token_counts, token_files
+from starmart.llm import codec, line_dedup, packing, quality, token_counts, token_files
 from starmart.sources.storage import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -75,3 +75,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules"
     )
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has, and the numbers of the removed lines."""
+    return line_dedup.remove_repeated_lines(documents(spark, source_dir)).select("doc_id", "text", "removed_lines")

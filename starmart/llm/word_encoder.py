@@ -7,6 +7,7 @@ and then looks it up; the memory for that is bounded.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from functools import lru_cache
@@ -14,11 +15,18 @@ from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # The library takes these four separators for visible characters, str.split() takes them for white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _ASCII_WORD = re.compile("[^ \t\n\x0b\f\r]+")
 
+# Letters that have one lower-case form and no composed one, then marks: two pieces for a tokenizer that splits
+# texts by the pattern below.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
+_LETTERS_OR_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+
 MAX_WORDS = 1_000_000
 
 
@@ -44,6 +52,12 @@ class WordEncoder:
         self._table = table or {}
         self._known = dict(self._table)
         self._max_words = max_words
+        self._parts: dict[str, bytes] | None = {} if _splits_plain_words(json.loads(definition)) else None
+        if self._parts is not None:
+            self._model = self._tokenizer.model
+            self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+            byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+            self._as_bytes = {i: byte_level.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, from one call of the library."""
@@ -53,6 +67,33 @@ class WordEncoder:
         bounds = ends.tolist()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
+    def _part(self, part: str) -> bytes:
+        """The ids of a run of lower-case letters or of marks, which the vocabulary's merges alone decide."""
+        ids = self._parts.get(part)
+        if ids is None:
+            tokens = self._model.tokenize(part if part.isascii() else part.translate(self._as_bytes))
+            ids = self._parts[part] = b"".join([self._id_bytes[token.id] for token in tokens])
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of words that aren't known yet."""
+        known, others = self._known, words
+        if self._parts is not None:
+            if len(self._parts) > self._max_words:
+                self._parts.clear()
+            others = []
+            for word in words:
+                plain = _PLAIN.fullmatch(word)
+                if plain:
+                    letters, marks = plain.groups()
+                    ids = self._part(letters.lower()) if letters else b""
+                    known[word] = ids + self._part(marks) if marks else ids
+                else:
+                    others.append(word)
+        for start in range(0, len(others), 1_000):
+            part = others[start : start + 1_000]
+            known.update(zip(part, self.encode_words(part)))
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         split = [words_of(text) if text else [] for text in texts]
@@ -61,13 +102,25 @@ class WordEncoder:
         if len(self._known) + len(missing) > max(self._max_words, len(wanted)):
             self._known = dict(self._table)
             missing = list(wanted.difference(self._known))
-        for start in range(0, len(missing), 1_000):
-            part = missing[start : start + 1_000]
-            self._known.update(zip(part, self.encode_words(part)))
+        self._learn(missing)
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
 
+def _splits_plain_words(definition: dict) -> bool:
+    """Whether the tokenizer lower-cases a text and splits it into letters and marks before it merges bytes."""
+    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    steps = splitter.get("pretokenizers", [])
+    return (
+        definition["model"]["type"] == "BPE"
+        and [step["type"] for step in normalizer.get("normalizers", [])] == _NORMALIZERS
+        and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+        and steps[0]["pattern"] == {"Regex": _LETTERS_OR_MARKS}
+        and not steps[1]["add_prefix_space"]
+        and not steps[1]["use_regex"]
+    )
+
+
 @lru_cache(maxsize=2)
 def worker_encoder(definition: str) -> WordEncoder:
     """The encoder of this worker process, which keeps its words from task to task."""
