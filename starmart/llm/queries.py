@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import codec, line_dedup, packing, quality, token_counts, token_files
+from starmart.llm import codec, line_dedup, near_dedup, packing, quality, token_counts, token_files, toxicity
 from starmart.sources.storage import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -80,3 +80,13 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one has, and the numbers of the removed lines."""
     return line_dedup.remove_repeated_lines(documents(spark, source_dir)).select("doc_id", "text", "removed_lines")
+
+
+def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's expected severity of toxic language, and whether it counts as toxic."""
+    return toxicity.grade_toxicity(documents(spark, source_dir), labels(spark, source_dir))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return near_dedup.near_duplicate_groups(documents(spark, source_dir)).select("doc_id", "group_id", "group_size")
