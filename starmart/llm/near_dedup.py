@@ -199,3 +199,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return named.join(sizes, "component").select("doc_id", "text_hash", "group_id", "group_size").union(
         alone.select("doc_id", "text_hash", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
     )
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` less near-duplicates: of each group the row with the least id (and text hash) stays, once."""
+    groups = near_duplicate_groups(docs).select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"), "group_id")
+    first = groups.where(F.col("kept_id").eqNullSafe(F.col("group_id"))).groupBy("kept_id").agg(F.min("kept_hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])

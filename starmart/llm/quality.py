@@ -170,13 +170,14 @@ def proven_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str) -> DataFr
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Each row's counts, ``base_failed``, ``failed_rules`` (names) and ``kept``, with ``doc_id`` and ``stratum``.
+    """Each row's counts, ``base_failed``, ``failed_rules`` (names) and ``kept``, with its ``doc_id``, ``text_hash`` and
+    ``stratum``.
 
     Null, empty and very short texts fail the base rules. Rows may repeat; each is judged. Without labels only the
     base rules apply. Null is a stratum like others. The counts are stored once in the session's shared folder.
     """
     spark = docs.sparkSession
-    numbered = docs.select("doc_id", F.col(stratum).alias("stratum"), "text")
+    numbered = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(stratum).alias("stratum"), "text")
     counts = write_relation(text_counts(numbered).drop("text"), f"{new_work_dir(spark, 'quality')}/counts")
     cutoffs = proven_cutoffs(counts, labels, "stratum").groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
@@ -189,3 +190,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
         judged.select("c.*", F.when(F.col("n_words") > 0, failed).otherwise(F.array().cast("array<string>")).alias("failed_rules"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    good = judge_quality(docs, labels, stratum).where("kept").select(F.col("doc_id").alias("good_id"), F.col("text_hash").alias("good_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("good_id")) & (F.xxhash64("text") == F.col("good_hash"))
+    return docs.join(good, same, "left_semi")

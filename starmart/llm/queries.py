@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import codec, line_dedup, near_dedup, packing, quality, token_counts, token_files, toxicity
+from starmart.llm import codec, languages, line_dedup, near_dedup, packing, quality, token_counts, token_files, toxicity
 from starmart.sources.storage import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -90,3 +90,11 @@ def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return near_dedup.near_duplicate_groups(documents(spark, source_dir)).select("doc_id", "group_id", "group_size")
+
+
+def identified_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of the documents; the others are marked as held out."""
+    docs = documents(spark, source_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = languages.train_language_model(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
