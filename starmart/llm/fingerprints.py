@@ -12,30 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import let, words
+from starmart.llm.columns import let
 from starmart.sources.storage import new_work_dir, write_relation
 
-PARAGRAPH_WORDS = 32
+PARAGRAPH_CHARS = 400
 ROW_CELLS = 8
 ROWS = 3
-# A table of 24 cells gives back about a dozen digests; larger differences are dealt so that each gets about six.
-TABLE_DIGESTS = 6
-_PEELS = 12
+# A table of 24 cells gives back about a dozen digests; larger differences are dealt so that each gets about five.
+TABLE_DIGESTS = 5
+_PEELS = 8
 _CELL = "struct<n: int, digest: bigint, checks: bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs: lines, cut after every PARAGRAPH_WORDS words; null has none."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), words)
-    cut = F.transform(
-        lines,
-        lambda held: F.transform(
-            F.sequence(F.lit(0), F.floor((F.size(held) - 1) / PARAGRAPH_WORDS).cast("int")),
-            lambda i: F.xxhash64(F.slice(held, i * PARAGRAPH_WORDS + 1, PARAGRAPH_WORDS)),
-        ),
-    )
-    return F.array_distinct(F.flatten(F.filter(F.transform(F.arrays_zip(lines.alias("words"), cut.alias("digests")),
-        lambda x: F.when(F.size(x["words"]) > 0, x["digests"])), lambda x: x.isNotNull())))
+    """Distinct digests of a text's paragraphs: lines, cut after every PARAGRAPH_CHARS characters; null has none."""
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"([^\n]{{1,{PARAGRAPH_CHARS}}})"))
+    return F.array_distinct(F.transform(paragraphs, lambda x: F.xxhash64(x)))
 
 
 def _entry(digest: Column, n: Column, seed: Column) -> Column:
@@ -73,13 +65,12 @@ def cells(digests: Column, seed: Column) -> Column:
     )
 
 
-def fingerprint(digests: Column) -> Column:
-    """The digests' table as text, led by their number; equal texts have equal ones."""
-    table = F.transform(
-        cells(digests, F.lit(0)),
-        lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["checks"].bitwiseAND(0xFFFF))),
+def as_text(table: Column, n: Column) -> Column:
+    """A table as text, led by the number of its digests."""
+    written = F.transform(
+        table, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["checks"].bitwiseAND(0xFFFF)))
     )
-    return F.concat_ws(":", F.size(digests).cast("string"), F.array_join(table, ":"))
+    return F.concat_ws(":", n.cast("string"), F.array_join(written, ":"))
 
 
 def subtract(left: Column, right: Column) -> Column:
@@ -116,12 +107,12 @@ def peel(difference: Column, seed: Column) -> Column:
 def differences(pairs: DataFrame) -> DataFrame:
     """``key``, the numbers of digests that only ``left`` and only ``right`` has, and the pair's ``likeness``.
 
-    ``pairs``: a unique ``key`` and two arrays of distinct digests. The likeness is the share of all digests that both
+    ``pairs``: a unique ``key``, two arrays of distinct digests and their tables, ``left_cells`` and ``right_cells``, which
+    are tried first. The likeness is the share of all digests that both
     have; it is 1 for two empty texts. Pairs are tried until their difference is recovered whole.
     """
     spark = pairs.sparkSession
     work = new_work_dir(spark, "differences")
-    sides = F.greatest(F.size("left"), F.size("right"))
     waiting = pairs.select("key", "left", "right", F.lit(1).alias("tables"))
     done, attempt = [], 0
     while True:
@@ -136,9 +127,10 @@ def differences(pairs: DataFrame) -> DataFrame:
                 F.collect_list(F.when(F.col("d.side") == 1, F.col("d.digest"))).alias("left"),
                 F.collect_list(F.when(F.col("d.side") == -1, F.col("d.digest"))).alias("right"),
             )
+            tables = subtract(cells(F.col("left"), seed), cells(F.col("right"), seed))
         else:
-            dealt = waiting
-        found = peel(subtract(cells(F.col("left"), seed), cells(F.col("right"), seed)), seed)
+            dealt, tables = pairs, subtract(F.col("left_cells"), F.col("right_cells"))
+        found = peel(tables, seed)
         peeled = dealt.select("key", found.alias("p")).select(
             "key",
             F.forall("p.cells", lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["checks"] == 0)).alias("whole"),
@@ -162,41 +154,47 @@ def differences(pairs: DataFrame) -> DataFrame:
         found = found.union(more)
     both = F.col("n_left") - F.col("only_left")
     union = F.col("n_left") + F.col("only_right")
-    sizes = pairs.select("key", F.size("left").alias("n_left"), sides.alias("n_most"))
+    sizes = pairs.select("key", F.size("left").alias("n_left"))
     return sizes.join(found, "key").select(
-        "key", "only_left", "only_right", F.when(F.col("n_most") == 0, 1.0).otherwise(both / union).alias("likeness")
+        "key", "only_left", "only_right", F.when(union == 0, 1.0).otherwise(both / union).alias("likeness")
     )
 
 
 def compare_versions(texts: DataFrame) -> DataFrame:
     """Fingerprints of two versions of each document and how alike they, and it and its neighbour, are.
 
-    ``texts``: ``doc_id``, ``text``, ``edited_text`` and ``next_text``. Null counts as empty. Repeated rows stay
-    repeated. Adds ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next`` (0 to 1) to the columns
-    besides the texts. The digests are stored once in the session's shared folder.
+    ``texts``: ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the neighbour's id. Null counts as empty; a neighbour
+    that isn't there leaves ``near_next`` null, and of rows that share its id one counts. Repeated rows stay repeated.
+    Adds ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next`` (0 to 1) to the columns besides the
+    texts. Digests and tables are stored once in the session's shared folder.
     """
-    spark = texts.sparkSession
-    others = [name for name in texts.columns if name not in ("text", "edited_text", "next_text")]
+    work = new_work_dir(texts.sparkSession, "fingerprints")
+    others = [name for name in texts.columns if name not in ("text", "edited_text", "next_id")]
     digests = texts.select(
-        *others,
-        F.monotonically_increasing_id().alias("version_key"),
-        paragraph_digests(F.col("text")).alias("own_digests"),
-        paragraph_digests(F.col("edited_text")).alias("edited_digests"),
-        paragraph_digests(F.col("next_text")).alias("next_digests"),
-    )
-    stored = write_relation(digests, f"{new_work_dir(spark, 'fingerprints')}/digests")
-    pairs = stored.select(F.explode(F.array(
-        F.struct((2 * F.col("version_key")).alias("key"), F.col("own_digests").alias("left"), F.col("edited_digests").alias("right")),
-        F.struct((2 * F.col("version_key") + 1).alias("key"), F.col("own_digests").alias("left"), F.col("next_digests").alias("right")),
-    )).alias("p")).select("p.*")
-    alike = differences(pairs).groupBy(F.expr("key div 2").alias("version_key")).agg(
+        *others, "next_id", F.monotonically_increasing_id().alias("version_key"),
+        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited_text")).alias("edited"),
+    )
+    stored = write_relation(digests, f"{work}/digests").repartition("version_key")
+    tables = {"own_cells": cells(F.col("own"), F.lit(0)), "edited_cells": cells(F.col("edited"), F.lit(0))}
+    stored = write_relation(stored.withColumns(tables), f"{work}/tables")
+    versions = stored.select(
+        (2 * F.col("version_key")).alias("key"), F.col("own").alias("left"), F.col("edited").alias("right"),
+        F.col("own_cells").alias("left_cells"), F.col("edited_cells").alias("right_cells"),
+    )
+    next_ones = stored.select(F.col("doc_id").alias("next_id"), F.col("own").alias("right"), F.col("own_cells").alias("right_cells"))
+    neighbours = stored.join(next_ones.dropDuplicates(["next_id"]), "next_id").select(
+        (2 * F.col("version_key") + 1).alias("key"), F.col("own").alias("left"), "right", F.col("own_cells").alias("left_cells"), "right_cells"
+    )
+    alike = differences(write_relation(versions.union(neighbours), f"{work}/pairs")).groupBy(
+        F.expr("key div 2").alias("version_key")
+    ).agg(
         F.max(F.when(F.col("key") % 2 == 0, F.col("likeness"))).alias("near_edited"),
         F.max(F.when(F.col("key") % 2 == 1, F.col("likeness"))).alias("near_next"),
     )
     return stored.join(alike, "version_key").select(
         *others,
-        fingerprint(F.col("own_digests")).alias("fingerprint"),
-        fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
+        as_text(F.col("own_cells"), F.size("own")).alias("fingerprint"),
+        as_text(F.col("edited_cells"), F.size("edited")).alias("edited_fingerprint"),
         "near_edited",
         "near_next",
     )
