@@ -16,7 +16,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _split_trimmed(text: Column) -> Column:
+    """The words of a text that begins and ends with one; single blanks are split without a pattern, which is faster."""
+    odd = text.rlike(r"[\x09\x0B-\x0D]|[ \n]{2}")
+    return F.when(odd, F.split(text, r"[\x20\x09-\x0D]+")).otherwise(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))
+
+
 def words(text: Column) -> Column:
     """The words between ASCII white space; none for null."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    return let(
+        F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS)),
+        lambda trimmed: F.when(trimmed == "", F.array().cast("array<string>")).otherwise(_split_trimmed(trimmed)),
+    )
+
+
+def count_words(trimmed: Column) -> Column:
+    """How many words a text without outer blanks has; where single spaces part them, from its length alone."""
+    spaces = F.char_length(trimmed) - F.char_length(F.replace(trimmed, F.lit(" "), F.lit("")))
+    odd = trimmed.rlike(r"[\x09-\x0D]| {2}")
+    return F.when(trimmed == "", 0).when(odd, F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).otherwise(spaces + 1)

@@ -18,11 +18,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import map_batches
-from starmart.llm.columns import let, words
+from starmart.llm.columns import words
 from starmart.llm.components import connected_components
 from starmart.sources.storage import new_work_dir, write_relation
 
@@ -75,7 +75,7 @@ def bag_signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_d
         component = ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
         below = low + (draw >> np.uint64(32)) / 2.0**32 * width < weight
         np.minimum.at(best.reshape(-1), doc[below] * size + component[below].astype(np.int64), time[below])
-        active = np.unique(doc)
+        active = np.flatnonzero(np.bincount(doc, minlength=n_docs))
         reach[active] = best[active].max(axis=1)
     return best
 
@@ -89,25 +89,29 @@ def band_hashes(signatures: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of all runs of SHINGLE_WORDS words; shorter texts have one of all their words."""
-    n = SHINGLE_WORDS
-    return let(
-        F.transform(words(text), lambda w: F.xxhash64(w)),
-        lambda h: F.when(F.size(h) == 0, F.array().cast("array<long>")).otherwise(
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size(h) - n + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, n)))
-        ),
-    )
+def shingle_hashes(word: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document number and hash of each run of SHINGLE_WORDS words; shorter texts have one run of all their words.
+
+    ``word``: hashes of all words, text after text; ``sizes``: how many each text has.
+    """
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    ends = np.cumsum(sizes)
+    place = np.arange(len(word)) - np.repeat(ends - sizes, sizes)
+    begins = np.flatnonzero((place == 0) | (place + SHINGLE_WORDS <= np.repeat(sizes, sizes)))
+    doc, padded = doc[begins], np.r_[word, np.zeros(SHINGLE_WORDS, np.uint64)]
+    held = np.zeros(len(begins), np.uint64)
+    for i in range(SHINGLE_WORDS):
+        held = _mixed(held ^ np.where(begins + i < ends[doc], padded[begins + i], np.uint64(i)))
+    return doc, held
 
 
 def signed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``bag`` (a digest of the shingles with their counts) and ``bands`` of each text with a word."""
 
     def sign(batch: pa.RecordBatch) -> dict[str, object]:
-        held = batch.column("shingles")
+        held = batch.column("words")
         sizes = np.diff(held.offsets.to_numpy())
-        shingle = held.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        doc = np.repeat(np.arange(len(sizes)), sizes)
+        doc, shingle = shingle_hashes(held.flatten().to_numpy(zero_copy_only=False).view(np.uint64), sizes)
         order = np.lexsort((shingle, doc))
         doc, shingle = doc[order], shingle[order]
         first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])])
@@ -119,8 +123,8 @@ def signed(docs: DataFrame) -> DataFrame:
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1)))
         return {"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "bag": bags.view(np.int64), "bands": rows}
 
-    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _shingles(F.col("text")).alias("shingles"))
-    return map_batches(given.where("size(shingles) > 0"), "shingles", sign, "doc_id long, text_hash long, bag long, bands array<long>")
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    return map_batches(given.where("size(words) > 0"), "words", sign, "doc_id long, text_hash long, bag long, bands array<long>")
 
 
 def candidates(bags: DataFrame) -> DataFrame:
