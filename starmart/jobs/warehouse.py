@@ -11,6 +11,7 @@ from starmart.jobs.context import TwoRuns
 from starmart.operators import current_versions, high_water_mark, after_high_water, sync_columns, upsert
 from starmart.plans.layers import RunLayers
 from starmart.plans.marts import dim_date as build_dim_date
+from starmart.plans.quality import store_checked
 from starmart.sources import StateLocation, first_delivery, new_work_dir
 
 
@@ -18,6 +19,10 @@ def _first(spark: SparkSession, source_dir: str) -> RunLayers:
     return RunLayers(spark, first_delivery(source_dir))
 
 
+def _checked(name: str, relation: DataFrame, source_dir: str) -> DataFrame:
+    return store_checked(name, relation, first_delivery(source_dir).as_of)
+
+
 def customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw customers as a change feed with rule-based edits and a key-derived change time."""
     return _first(spark, source_dir).customer_feed
@@ -30,47 +35,47 @@ def nation_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned customers, one row per customer."""
-    return _first(spark, source_dir).stg_customers
+    return _checked("stg_customers", _first(spark, source_dir).stg_customers, source_dir)
 
 
 def stg_nations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned nations, one row per nation."""
-    return _first(spark, source_dir).stg_nations
+    return _checked("stg_nations", _first(spark, source_dir).stg_nations, source_dir)
 
 
 def stg_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned, stamped regions, one row per region."""
-    return _first(spark, source_dir).stg_regions
+    return _checked("stg_regions", _first(spark, source_dir).stg_regions, source_dir)
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned, stamped orders, one row per order."""
-    return _first(spark, source_dir).stg_orders
+    return _checked("stg_orders", _first(spark, source_dir).stg_orders, source_dir)
 
 
 def stg_lineitems(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, cleaned, stamped lines, one row per (order, line number)."""
-    return _first(spark, source_dir).stg_lineitems
+    return _checked("stg_lineitems", _first(spark, source_dir).stg_lineitems, source_dir)
 
 
 def int_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged customers with nation and region names."""
-    return _first(spark, source_dir).int_customer
+    return _checked("int_customer", _first(spark, source_dir).int_customer, source_dir)
 
 
 def int_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """One geography row per nation with region name and hashed geography id."""
-    return _first(spark, source_dir).int_geography
+    return _checked("int_geography", _first(spark, source_dir).int_geography, source_dir)
 
 
 def int_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged lines that have an order, with order header fields and net amount."""
-    return _first(spark, source_dir).int_sales
+    return _checked("int_sales", _first(spark, source_dir).int_sales, source_dir)
 
 
 def int_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with line count, totals and ship date range."""
-    return _first(spark, source_dir).int_orders
+    return _checked("int_orders", _first(spark, source_dir).int_orders, source_dir)
 
 
 def customer_history_initial(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,12 +95,12 @@ def geography_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer version after the second run, with version key and current flag."""
-    return TwoRuns(spark, source_dir).dim_customer_2
+    return _checked("dim_customer", TwoRuns(spark, source_dir).dim_customer_2, source_dir)
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every geography version, with version key and current flag."""
-    return TwoRuns(spark, source_dir).dim_geography_2
+    return _checked("dim_geography", TwoRuns(spark, source_dir).dim_geography_2, source_dir)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of the sales fact (stored)."""
-    return TwoRuns(spark, source_dir).fact_sales_1
+    return _checked("fact_sales", TwoRuns(spark, source_dir).fact_sales_1, source_dir)
 
 
 def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_orders_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of the order fact (stored)."""
-    return TwoRuns(spark, source_dir).fact_orders_1
+    return _checked("fact_orders", TwoRuns(spark, source_dir).fact_orders_1, source_dir)
 
 
 def fact_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

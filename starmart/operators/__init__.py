@@ -10,7 +10,7 @@ from starmart.operators.checks import (
     violations,
 )
 from starmart.operators.dedupe import dedupe_latest, descending
-from starmart.operators.joins import bounded_broadcast, enrich, require_unique_keys
+from starmart.operators.joins import enrich, require_unique_keys
 from starmart.operators.scd2 import current_versions, scd2, with_current_flag
 from starmart.operators.upsert import (
     after_high_water,
@@ -22,7 +22,6 @@ from starmart.operators.upsert import (
 
 __all__ = [
     "after_high_water",
-    "bounded_broadcast",
     "current_versions",
     "dedupe_latest",
     "descending",

@@ -1,4 +1,4 @@
-"""Lookups and size-checked broadcasts."""
+"""Lookups and merge-key checks."""
 
 from __future__ import annotations
 
@@ -7,34 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a lookup side to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large side; beyond the
-    bound the side is left to a shuffle join chosen by the planner (with adaptive skew splitting).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich(
     df: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     cols: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join ``cols`` of a lookup keyed by ``on``; unmatched rows stay with NULLs.
 
-    The lookup must be unique on ``on`` so that no row is multiplied.
+    The lookup must be unique on ``on`` so that no row is multiplied. Spark chooses the join from measured sizes.
     """
     side = lookup.select(*on, *cols)
-    return df.join(bounded_broadcast(side, max_broadcast_rows), list(on), "left")
+    return df.join(side, list(on), "left")
 
 
 def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "batch") -> None:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, require_unique_keys
+from starmart.operators.joins import require_unique_keys
 
 DEFAULT_MARK = "1900-01-01"
 
@@ -48,19 +48,12 @@ def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.select(*cols)
 
 
-def upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row (schemas already aligned).
 
-    When the batch's keys are provably small they are broadcast, so the (much larger) target is
-    filtered in place without being shuffled; otherwise both sides shuffle on the key.
+    Where Spark measures the batch's keys as small it broadcasts them, and the target isn't shuffled.
     """
-    batch_keys = bounded_broadcast(batch.select(*keys), max_broadcast_rows)
-    kept = target.join(batch_keys, list(keys), "left_anti")
+    kept = target.join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch)
 
 
@@ -85,8 +78,8 @@ def incremental_load(
         return batch
     kept = after_high_water(batch, cursor, mark if mark is not None else high_water_mark(target, cursor))
     if stage is not None:
-        # Store the kept batch once: the key check, the broadcast size check and the merge then
-        # read it back instead of recomputing the batch's joins three times.
+        # Store the kept batch once: the key check and the merge then
+        # read it back instead of recomputing the batch's joins.
         kept = stage(kept)
     if validate:
         require_unique_keys(kept, keys, "incremental batch")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import year_month
-from starmart.operators import bounded_broadcast, single_current, unique
+from starmart.operators import single_current, unique
 from starmart.sources import REQUIRED_COLUMNS, SOURCE_SCHEMAS, STAGING_TYPES, table_path
 from starmart.sources.catalog import DATE_TEXT_COLUMNS
 
@@ -107,7 +107,7 @@ def history_interval_overlaps(history: DataFrame, key: str = "customer_id") -> D
 def fact_referential_integrity(fact_sales: DataFrame, dim_customer: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Fact version keys that are NULL ('missing') or absent from their dimension ('dangling')."""
     cust = dim_customer.select("customer_scd_key").distinct().withColumn("_c", F.lit(True))
-    geo = bounded_broadcast(dim_geography.select("geo_scd_key").distinct().withColumn("_g", F.lit(True)))
+    geo = dim_geography.select("geo_scd_key").distinct().withColumn("_g", F.lit(True))
     checked = fact_sales.select("sales_line_key", "customer_scd_key", "geo_scd_key") \
         .join(cust, "customer_scd_key", "left").join(geo, "geo_scd_key", "left")
 
@@ -140,8 +140,8 @@ def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def customer_nation_orphans(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers whose nation, or whose nation's region, is NULL or unknown."""
-    n = bounded_broadcast(nations.select("nation_id", F.lit(True).alias("_n")))
-    r = bounded_broadcast(regions.select("region_id", F.lit(True).alias("_r")))
+    n = nations.select("nation_id", F.lit(True).alias("_n"))
+    r = regions.select("region_id", F.lit(True).alias("_r"))
     checked = customers.select("customer_id", "nation_id", "region_id").join(n, "nation_id", "left").join(
         r, "region_id", "left"
     )
@@ -160,8 +160,8 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
     """
     term = (
         F.col("extended_price").cast("decimal(18,2)")
-        * (F.lit(1) + F.col("tax")).cast("decimal(6,4)")
-        * (F.lit(1) - F.col("discount")).cast("decimal(6,4)")
+        * (F.lit(1) + F.col("tax")).cast("decimal(9,4)")
+        * (F.lit(1) - F.col("discount")).cast("decimal(9,4)")
     )
     usable = F.col("extended_price").isNotNull() & F.col("tax").isNotNull() & F.col("discount").isNotNull()
     recomputed = lines.groupBy("order_id").agg(F.sum(F.when(usable, term)).alias("_sum"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_columns, date_spine, surrogate_key, timestamp_literal
-from starmart.operators import bounded_broadcast, current_versions, incremental_load, scd2, with_current_flag
+from starmart.operators import current_versions, incremental_load, scd2, with_current_flag
 from starmart.plans.intermediate import SALES_COLUMNS, int_orders, int_sales
 
 CALENDAR_START = "1992-01-01"
@@ -67,7 +67,7 @@ def customer_version_keys(customer_hist: DataFrame, geography_hist: DataFrame) -
         "customer_id", "customer_scd_key", "nation_id", "region_id"
     )
     geo = dim_geography(current_versions(geography_hist)).select("nation_id", "region_id", "geo_scd_key")
-    return customers.join(bounded_broadcast(geo), ["nation_id", "region_id"], "left").select(
+    return customers.join(geo, ["nation_id", "region_id"], "left").select(
         "customer_id", "customer_scd_key", "geo_scd_key"
     )
 

@@ -9,12 +9,16 @@ filtered counts. The report lists every check with its failure count and status.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import single_current
+from starmart.sources.storage import new_work_dir, write_relation
+
+LOG = logging.getLogger(__name__)
 
 # Columns that must never be NULL, per relation.
 NOT_NULL: dict[str, list[str]] = {
@@ -131,6 +135,20 @@ def quality_report(relations: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     )
 
 
+def store_checked(name: str, df: DataFrame, as_of: str) -> DataFrame:
+    """Store a relation, run its declared checks on the stored copy and keep their report beside it.
+
+    Failed checks are logged and don't stop the job: extracts are dirty, and the report says where. Returns the stored
+    relation; the report is its neighbour ``<name>_checks``.
+    """
+    work = new_work_dir(df.sparkSession, "checked")
+    stored = write_relation(df, f"{work}/{name}")
+    report = write_relation(quality_report({name: stored}, as_of), f"{work}/{name}_checks")
+    for row in report.where("failures > 0").collect():  # one row per declared check at most
+        LOG.warning("%s.%s fails %s in %d rows", row.relation, row.column_name, row.check_name, row.failures)
+    return stored
+
+
 NULL_KEY_COLUMNS: dict[str, list[str]] = {
     name: NOT_NULL[name] for name in ("stg_customers", "stg_orders", "stg_lineitems", "stg_nations", "stg_regions")
 }

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import year_month
-from starmart.operators import bounded_broadcast
 
 DEC = "decimal(38,6)"
 
@@ -26,7 +25,7 @@ def _with_geography(fact: DataFrame, dim_geography: DataFrame, cols=("region_nam
     broadcast behind a row-count check.
     """
     geo = dim_geography.select("geo_scd_key", *cols)
-    return fact.join(bounded_broadcast(geo), "geo_scd_key", "inner")
+    return fact.join(geo, "geo_scd_key", "inner")
 
 
 def revenue_by_region(fact_sales: DataFrame, dim_geography: DataFrame) -> DataFrame:
@@ -85,13 +84,10 @@ def supplier_revenue_share(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_supplier = with_order.groupBy("supplier_id").agg(
         F.sum("net_amount").cast(DEC).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    total = per_supplier.agg(F.sum("revenue").alias("t")).first()["t"]
-    share = (
-        F.col("revenue").cast("double") / F.lit(float(total))
-        if total not in (None, Decimal(0))
-        else F.lit(None).cast("double")
-    )
-    return per_supplier.withColumn("share", share)
+    total = per_supplier.agg(F.lit(1).alias("_all"), F.sum("revenue").cast("double").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total"))
+    joined = per_supplier.withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all")  # one row
+    return joined.select("supplier_id", "revenue", "lines", share.alias("share"))
 
 
 def _delays(fact_sales: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the first-run relations, used to test the Spark plans.
 
 Each ``.sql`` file holds one relation's SELECT over the raw extracts (``src_*``) or other relations;
-``reference_sql(name)`` assembles it with every relation it depends on as a common table expression.
+``reference_sql(name)`` assembles it with every relation it depends on as a common table expression. The relations in
+``GIVEN`` have no SQL; whoever runs a query that reads them provides them as tables.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
+GIVEN = {"int_customer", "int_orders", "int_sales"}
 
 # Relations each reference query reads, besides the raw extracts.
 DEPENDENCIES: dict[str, list[str]] = {
@@ -19,10 +21,7 @@ DEPENDENCIES: dict[str, list[str]] = {
     "stg_regions": [],
     "stg_orders": [],
     "stg_lineitems": [],
-    "int_customer": ["stg_customers", "stg_nations", "stg_regions"],
     "int_geography": ["stg_nations", "stg_regions"],
-    "int_sales": ["stg_lineitems", "stg_orders"],
-    "int_orders": ["stg_orders", "stg_lineitems"],
     "customer_history_initial": ["int_customer"],
     "geography_history": ["int_geography"],
     "dim_geography": ["geography_history"],
@@ -58,7 +57,8 @@ def _body(name: str) -> str:
 
 def _order(name: str, seen: list[str]) -> list[str]:
     for dep in DEPENDENCIES.get(name, []):
-        _order(dep, seen)
+        if dep not in GIVEN:
+            _order(dep, seen)
     if name not in seen:
         seen.append(name)
     return seen
@@ -72,5 +72,10 @@ def reference_sql(name: str) -> str:
     return f"WITH {', '.join(ctes)}\n{body}" if ctes else body
 
 
+def stands_alone(name: str) -> bool:
+    """Whether the SQL of ``name`` reads the raw extracts only."""
+    return all(dep not in GIVEN and stands_alone(dep) for dep in DEPENDENCIES[name])
+
+
 def available() -> list[str]:
     return sorted(DEPENDENCIES)

@@ -12,9 +12,11 @@ tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set to a local folder only when unset."""
     root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -70,7 +74,9 @@ class StateLocation:
     def is_committed(self, spark: SparkSession) -> bool:
         try:
             spark.read.parquet(f"{self.path}/{COMMIT_MARKER}").schema
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
         return True
 

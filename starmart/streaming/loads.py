@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import bounded_broadcast
 from starmart.plans import marts, staging
 from starmart.plans.intermediate import int_customer, int_geography
 from starmart.sources import Delivery
@@ -123,7 +122,7 @@ def streaming_revenue_by_region(
     """
     schema = spark.read.parquet(fact_dir).schema
     facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(fact_dir)
-    geo = bounded_broadcast(dim_geography.select("geo_scd_key", "region_name"))
+    geo = dim_geography.select("geo_scd_key", "region_name")
     running = (
         facts.select("geo_scd_key", "net_amount")
         .join(geo, "geo_scd_key", "inner")

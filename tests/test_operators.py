@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import (
-    bounded_broadcast,
     dedupe_latest,
     high_water_mark,
     in_range,
@@ -134,19 +133,3 @@ def test_checks(spark):
                                 "k int, is_current boolean")
     got = {(r.k, r.current_versions) for r in single_current(dim, ["k"]).collect()}
     assert got == {(None, 2), (2, 2)}
-
-
-def test_bounded_broadcast_only_within_bound(spark):
-    def plan(df):
-        return df._jdf.queryExecution().executedPlan().toString()
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = spark.range(1000).join(bounded_broadcast(spark.range(10), 10), "id")
-        big = spark.range(1000).join(bounded_broadcast(spark.range(100), 10), "id")
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(big)
-        assert small.count() == 10 and big.count() == 100
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from starmart.jobs import checks, reports, warehouse
-from starmart.plans.sql import available, reference_sql
+from starmart.plans.sql import GIVEN, available, reference_sql
+from tests.model import add_intermediate_relations
 
 JOBS = {n: getattr(m, n) for m in (checks, reports, warehouse) for n in dir(m) if not n.startswith("_")}
-CHECKED = [n for n in available() if n in JOBS]
+CHECKED = [n for n in [*available(), *sorted(GIVEN)] if n in JOBS]
 
 
 def _norm(v):
@@ -33,7 +34,7 @@ def _duck(folder):
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
-    return con
+    return add_intermediate_relations(con, reference_sql)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -41,16 +42,21 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+@pytest.fixture(scope="module")
+def model(folder):
+    return _duck(folder)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_reference_sql(spark, folder, model, name):
     got = JOBS[name](spark, folder)
-    rel = _duck(folder).sql(reference_sql(name))
+    rel = model.sql(f"FROM {name}" if name in GIVEN else reference_sql(name))
     assert got.columns == rel.columns
     assert _rows(got.collect()) == _rows(rel.fetchall())
 
 
-def test_revenue_adds_up_to_matched_facts(spark, sf001):
+def test_regions_are_ranked_by_revenue(spark, sf001):
     report = reports.revenue_by_region(spark, sf001).collect()
-    assert [r.position for r in report] == list(range(1, len(report) + 1)) or sorted(r.position for r in report) == list(range(1, len(report) + 1))
+    assert sorted(r.position for r in report) == list(range(1, len(report) + 1))
     positions = sorted(report, key=lambda r: r.position)
     assert all(a.revenue >= b.revenue for a, b in zip(positions, positions[1:]))

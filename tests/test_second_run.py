@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from starmart.jobs import checks, warehouse
-from starmart.plans.sql import reference_sql
+from starmart.plans.sql import GIVEN, reference_sql
+from tests.model import add_intermediate_relations
 
 FIRST_AS_OF = "2024-07-01 00:00:00"
 SECOND_AS_OF = dt.datetime(2024, 12, 1)
@@ -30,10 +31,12 @@ def _connect(folder, second):
     else:
         for t in ("customer", "orders", "lineitem"):
             con.execute(f"CREATE VIEW src_{t} AS SELECT * FROM '{folder}/src_{t}.parquet'")
-    return con
+    return add_intermediate_relations(con, lambda name: _sql(name, second))
 
 
 def _sql(name, second):
+    if name in GIVEN:
+        return f"FROM {name}"
     text = reference_sql(name)
     return text.replace(FIRST_AS_OF, "2024-12-01 00:00:00") if second else text
 
