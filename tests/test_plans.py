@@ -5,6 +5,8 @@ import re
 import pytest
 
 from starmart.jobs import checks, reports, warehouse
+from starmart.plans.layers import RunLayers
+from starmart.sources import first_delivery
 
 JOBS = [
     warehouse.stg_lineitems,
@@ -40,6 +42,6 @@ def test_report_over_stored_fact_reads_only_needed_columns(spark, sf0001):
 
 
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf0001):
-    plan = _plan(warehouse.stg_lineitems(spark, sf0001))
+    plan = _plan(RunLayers(spark, first_delivery(sf0001)).stg_lineitems)
     assert "WindowGroupLimit" in plan
     assert "hashpartitioning(order_id" in plan
