@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import timestamp_literal
 from starmart.operators.joins import require_unique_keys
+from starmart.operators.upsert import sync_columns
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -39,8 +40,8 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(VALID_TO).isNull())
 
 
-def _open_new(source: DataFrame) -> DataFrame:
-    return source.withColumn(VALID_FROM, F.col("updated_at")).withColumn(
+def _opened(source: DataFrame, updated_at: str) -> DataFrame:
+    return source.withColumn(VALID_FROM, F.col(updated_at)).withColumn(
         VALID_TO, F.lit(None).cast("timestamp_ntz")
     )
 
@@ -54,23 +55,25 @@ def scd2(
     close_deleted: bool = True,
     validate: bool = True,
 ) -> DataFrame:
-    """Apply a full extract ``source`` to ``history`` (``None`` on the first run)."""
+    """Apply a full extract ``source`` to ``history`` (``None`` on the first run).
+
+    The result has the extract's attributes: versions stored before an attribute came have NULL there.
+    """
     keys = list(keys)
     if validate and history is not None:
         require_unique_keys(source, keys, "history source")
+    first = _opened(source, updated_at)
     if history is None:
-        return source.withColumn(VALID_FROM, F.col(updated_at)).withColumn(
-            VALID_TO, F.lit(None).cast("timestamp_ntz")
-        )
+        return first
 
+    history = sync_columns(history, first)
     attrs = source.columns
-    types = {f.name: f.dataType for f in source.schema.fields}
     out_cols = [*attrs, VALID_FROM, VALID_TO]
     as_of_ts = timestamp_literal(as_of)
 
     is_open = F.col(VALID_TO).isNull()
     state = history.groupBy(*keys).agg(
-        F.max(F.when(is_open, F.struct(*[F.col(c).cast(types[c]).alias(c) for c in attrs], F.col(VALID_FROM)))).alias("_o"),
+        F.max(F.when(is_open, F.struct(*attrs, VALID_FROM))).alias("_o"),
         F.max(VALID_TO).alias("_last_to"),
     )
     incoming = source.select(*keys, F.struct(*attrs).alias("_s"))
@@ -97,7 +100,4 @@ def scd2(
         .otherwise(F.array(version(o, o[VALID_FROM], null_ts)))
     )
     touched = joined.select(F.inline(rows)).select(*out_cols)
-    closed = history.where(~is_open).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in attrs], F.col(VALID_FROM), F.col(VALID_TO)
-    )
-    return touched.unionByName(closed)
+    return touched.unionByName(history.where(~is_open))

@@ -65,6 +65,15 @@ def test_scd2_returning_key_reopens_after_last_close(spark):
     assert history_interval_overlaps(back).count() == 0
 
 
+def test_scd2_takes_new_attributes(spark):
+    first = _source(spark, [(1, "A", T0), (2, "B", T0), (3, "C", T0)])
+    hist = scd2(None, first, ["customer_id"], "2020-02-01 00:00:00")
+    wider = _source(spark, [(1, "A2", T1), (2, "B", T0)]).withColumn("tier", F.lit("gold"))
+    out = scd2(hist, wider, ["customer_id"], AS_OF)
+    rows = sorted((r.customer_id, r.valid_from, r.segment, r.tier) for r in out.collect())
+    assert rows == [(1, T0, "A", None), (1, T1, "A2", "gold"), (2, T0, "B", None), (3, T0, "C", None)]
+
+
 def test_scd2_rejects_repeated_source_keys(spark):
     hist = scd2(None, _source(spark, [(1, "A", T0)]), ["customer_id"], AS_OF)
     with pytest.raises(ValueError):
