@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import marts
+from starmart.operators import high_water_mark
+from starmart.plans import marts, staging
 from starmart.plans.layers import RunLayers
 from starmart.sources import StateLocation, first_delivery, new_work_dir, second_delivery
 
@@ -83,9 +85,15 @@ class TwoRuns:
     def keys_2(self) -> DataFrame:
         return marts.customer_version_keys(self.customer_history_2, self.geography_history_2)
 
+    @cached_property
+    def sales_mark_1(self) -> dt.date:
+        return high_water_mark(self.fact_sales_1, marts.SALES_CURSOR)
+
     @cached_property
     def sales_batch_2(self) -> DataFrame:
-        return marts.fact_sales_batch(self.second.stg_lineitems, self.second.stg_orders, self.keys_2, self.second.as_of)
+        """Fact rows of the second run's lines past the stored mark, and of those without a ship date."""
+        lines = staging.stg_lineitems(self.second.raw("lineitem"), self.second.as_of, shipped_after=self.sales_mark_1)
+        return marts.fact_sales_batch(lines, self.second.stg_orders, self.keys_2, self.second.as_of)
 
     @cached_property
     def orders_batch_2(self) -> DataFrame:
@@ -94,7 +102,8 @@ class TwoRuns:
     @cached_property
     def fact_sales_2(self) -> DataFrame:
         stage = (lambda df: self.work.write("batch_sales_2", df)) if self.store else None
-        return self._keep("fact_sales_2", marts.fact_sales(self.fact_sales_1, self.sales_batch_2, stage=stage))
+        fact = marts.fact_sales(self.fact_sales_1, self.sales_batch_2, stage=stage, mark=self.sales_mark_1)
+        return self._keep("fact_sales_2", fact)
 
     @cached_property
     def fact_orders_2(self) -> DataFrame:

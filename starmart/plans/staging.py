@@ -9,6 +9,8 @@ the survivor never depends on the physical order of the input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,6 +161,14 @@ def typed_lineitems(lineitem: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def stg_lineitems(lineitem: DataFrame, as_of: str) -> DataFrame:
-    """Typed, cleaned lines stamped with the run time, one row per (order_id, line_number)."""
-    return dedupe_latest(typed_lineitems(lineitem, as_of), LINE_KEY, LINE_ORDER)
+def stg_lineitems(lineitem: DataFrame, as_of: str, shipped_after: dt.date | None = None) -> DataFrame:
+    """Typed, cleaned lines stamped with the run time, one row per (order_id, line_number).
+
+    With ``shipped_after``, only lines that shipped later or have no ship date are staged, and older ones
+    never reach the shuffle. Ship date leads the ordering, NULL first, so a line that stays is the same as
+    without the filter.
+    """
+    typed = typed_lineitems(lineitem, as_of)
+    if shipped_after is not None:
+        typed = typed.where(F.col("ship_date").isNull() | (F.col("ship_date") > F.lit(shipped_after)))
+    return dedupe_latest(typed, LINE_KEY, LINE_ORDER)

@@ -11,6 +11,8 @@ import pytest
 
 from starmart.jobs import checks, warehouse
 from starmart.plans.sql import GIVEN, reference_sql
+from starmart.plans.staging import stg_lineitems
+from starmart.sources import second_delivery
 from tests.model import add_intermediate_relations
 
 FIRST_AS_OF = "2024-07-01 00:00:00"
@@ -158,3 +160,13 @@ def test_sales_high_water_mark(spark, folder):
     row = checks.sales_high_water_mark(spark, folder).first()
     assert row.high_water == max(r["ship_date"] for r in start if r["ship_date"] is not None)
     assert row.order_high_water == max(r["order_date"] for r in orders if r["order_date"] is not None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lines_shipped_after_a_mark_are_those_of_the_whole_delivery(spark, data_root, folder):
+    run = second_delivery(f"{data_root}/{folder}")
+    lines, mark = run.read(spark, "lineitem"), dt.date(1997, 1, 1)
+    whole = stg_lineitems(lines, run.as_of).where("ship_date is null or ship_date > date'1997-01-01'")
+    late = stg_lineitems(lines, run.as_of, shipped_after=mark)
+    assert late.count() > 0
+    assert late.exceptAll(whole).count() == 0 and whole.exceptAll(late).count() == 0
