@@ -1,10 +1,9 @@
 """Structured Streaming forms of the incremental loads.
 
-Deliveries land as files in a landing folder; a file-stream query picks up each new delivery as
-one micro-batch and applies it to the stored state in ``foreachBatch``. Every micro-batch writes its
-output under a path named by its batch id and reads only the previous batch's output, so replaying
-a batch after a failure reproduces the same state, and the query's checkpoint guarantees a restart
-never applies a delivery twice.
+Deliveries land as numbered folders; a file-stream query picks up the new ones and applies them in
+order to the stored state in ``foreachBatch``, also where several wait. Each writes its output under a
+path named by its number and reads only the output of the one before, so replaying a micro-batch after
+a failure reproduces the same state; the query's checkpoint remembers which deliveries are done.
 """
 
 from starmart.streaming.loads import (

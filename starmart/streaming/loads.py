@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import high_water_mark
 from starmart.plans import marts, staging
 from starmart.plans.intermediate import int_customer, int_geography
 from starmart.sources import Delivery
 
 
-def land(df: DataFrame, landing: str) -> None:
-    """Deliver rows into a landing folder as new files (what an upstream system would do)."""
-    df.write.mode("append").parquet(landing)
+def land(df: DataFrame, landing: str, delivery: int) -> None:
+    """Deliver rows into a landing folder as the new files of one numbered delivery (from 0, without gaps)."""
+    if df.isEmpty():
+        raise ValueError(f"delivery {delivery} has no rows")
+    df.write.mode("errorifexists").parquet(_delivery_path(landing, delivery))
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}"
+def _delivery_path(root: str, delivery: int) -> str:
+    return f"{root}/delivery={delivery}"
 
 
-def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything that has landed, as micro-batches, then stop (restartable from ``checkpoint``)."""
+def _apply_landed(spark: SparkSession, landing: str, apply: Callable[[SparkSession, int], None], checkpoint: str) -> None:
+    """Apply every delivery that has landed since the last call, one by one in order, then stop.
+
+    Several may wait in one micro-batch. One that stops part-way is repeated from ``checkpoint``.
+    """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        for row in batch.select("delivery").distinct().orderBy("delivery").collect():
+            apply(batch.sparkSession, row["delivery"])
+
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -35,90 +47,100 @@ def _run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
 class StreamingCustomerHistory:
     """Apply full customer extracts arriving as a stream to the type-2 history.
 
-    Micro-batch ``i`` is one full extract, applied as the history run of ``runs[i]`` (its as-of
-    time, nations and regions). The history after batch ``i`` is stored under ``batch=i``.
+    Delivery ``i`` is one full extract, applied as the history run ``run_of(i)`` (its as-of time, nations and
+    regions). The history after it is stored under ``delivery=i``.
     """
 
-    def __init__(self, spark: SparkSession, runs: Sequence[Delivery], work_dir: str):
+    def __init__(self, spark: SparkSession, run_of: Callable[[int], Delivery], work_dir: str):
         self.spark = spark
-        self.runs = list(runs)
+        self.run_of = run_of
         self.landing = f"{work_dir}/landing_customers"
         self.checkpoint = f"{work_dir}/checkpoint_customers"
         self.history_root = f"{work_dir}/customer_history"
         self.geography_root = f"{work_dir}/geography_history"
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark, run = batch.sparkSession, self.runs[batch_id]
+    def _apply(self, spark: SparkSession, delivery: int) -> None:
+        run = self.run_of(delivery)
+        extract = spark.read.parquet(_delivery_path(self.landing, delivery))
         nations = staging.stg_nations(staging.nation_feed(run.read(spark, "nation")))
         regions = staging.stg_regions(run.read(spark, "region"), run.as_of)
-        customers = int_customer(staging.stg_customers(staging.customer_feed(batch)), nations, regions)
-        prior = spark.read.parquet(_batch_path(self.history_root, batch_id - 1)) if batch_id > 0 else None
+        customers = int_customer(staging.stg_customers(staging.customer_feed(extract)), nations, regions)
+        prior = spark.read.parquet(_delivery_path(self.history_root, delivery - 1)) if delivery > 0 else None
         history = marts.customer_history(prior, customers, run.as_of)
-        history.write.mode("overwrite").parquet(_batch_path(self.history_root, batch_id))
-        prior_geo = spark.read.parquet(_batch_path(self.geography_root, batch_id - 1)) if batch_id > 0 else None
+        history.write.mode("overwrite").parquet(_delivery_path(self.history_root, delivery))
+        prior_geo = spark.read.parquet(_delivery_path(self.geography_root, delivery - 1)) if delivery > 0 else None
         geo = marts.geography_history(prior_geo, int_geography(nations, regions), run.as_of)
-        geo.write.mode("overwrite").parquet(_batch_path(self.geography_root, batch_id))
+        geo.write.mode("overwrite").parquet(_delivery_path(self.geography_root, delivery))
 
-    def deliver(self, extract: DataFrame) -> None:
-        """Land one full extract and process it as one micro-batch."""
-        land(extract, self.landing)
-        stream = self.spark.readStream.schema(extract.schema).parquet(self.landing)
-        _run_stream(stream, self._apply, self.checkpoint)
+    def land(self, extract: DataFrame, delivery: int) -> None:
+        """Land one full extract, to be applied by the next ``process``."""
+        land(extract, self.landing, delivery)
 
-    def history(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(_batch_path(self.history_root, batch_id))
+    def process(self) -> None:
+        """Apply all extracts that wait; does nothing where none does."""
+        _apply_landed(self.spark, self.landing, self._apply, self.checkpoint)
 
-    def geography(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(_batch_path(self.geography_root, batch_id))
+    def history(self, delivery: int) -> DataFrame:
+        return self.spark.read.parquet(_delivery_path(self.history_root, delivery))
+
+    def geography(self, delivery: int) -> DataFrame:
+        return self.spark.read.parquet(_delivery_path(self.geography_root, delivery))
 
 
 class StreamingSalesLoad:
     """Upsert line deliveries arriving as a file stream into the stored sales fact.
 
-    Micro-batch ``i`` is applied like run ``i`` of the incremental sales load: the lines delivered
-    so far (every earlier batch plus this one, kept as a stored table) are staged and joined to run
-    ``i``'s orders and customer versions; the rows past the stored fact's high-water mark are
-    upserted by line key and the fact is written after each micro-batch.
+    Delivery ``i`` is applied like run ``i`` of the incremental sales load: of the lines delivered so far, those past
+    the stored fact's high-water mark are staged, joined to the orders and customer versions of ``run_of(i)`` and
+    upserted by line key. The fact after it is stored under ``delivery=i``.
     """
 
-    def __init__(self, spark: SparkSession, runs: Sequence[Delivery], work_dir: str):
+    def __init__(self, spark: SparkSession, run_of: Callable[[int], Delivery], work_dir: str):
         self.spark = spark
-        self.runs = list(runs)
+        self.run_of = run_of
         self.landing = f"{work_dir}/landing_lines"
         self.checkpoint = f"{work_dir}/checkpoint_lines"
-        self.delivered_root = f"{work_dir}/delivered_lines"
+        self.batch_root = f"{work_dir}/sales_batches"
         self.fact_root = f"{work_dir}/fact_sales"
-        self.customers = StreamingCustomerHistory(spark, runs, f"{work_dir}/customers")
+        self.customers = StreamingCustomerHistory(spark, run_of, f"{work_dir}/customers")
+
+    def _apply(self, spark: SparkSession, delivery: int) -> None:
+        run = self.run_of(delivery)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark, run = batch.sparkSession, self.runs[batch_id]
-        batch.write.mode("overwrite").parquet(_batch_path(self.delivered_root, batch_id))
-        delivered = spark.read.parquet(self.delivered_root).where(F.col("batch") <= batch_id).drop("batch")
-        lines = staging.stg_lineitems(delivered, run.as_of)
+        def stage(batch: DataFrame) -> DataFrame:
+            batch.write.mode("overwrite").parquet(_delivery_path(self.batch_root, delivery))
+            return spark.read.parquet(_delivery_path(self.batch_root, delivery))
+
+        prior = spark.read.parquet(_delivery_path(self.fact_root, delivery - 1)) if delivery > 0 else None
+        mark = high_water_mark(prior, marts.SALES_CURSOR) if prior is not None else None
+        delivered = spark.read.parquet(self.landing).where(F.col("delivery") <= delivery).drop("delivery")
+        lines = staging.stg_lineitems(delivered, run.as_of, shipped_after=mark)
         orders = staging.stg_orders(run.read(spark, "orders"), run.as_of)
-        keys = marts.customer_version_keys(self.customers.history(batch_id), self.customers.geography(batch_id))
-        rows = marts.fact_sales_batch(lines, orders, keys, run.as_of)
-        prior = spark.read.parquet(_batch_path(self.fact_root, batch_id - 1)) if batch_id > 0 else None
-        marts.fact_sales(prior, rows).write.mode("overwrite").parquet(_batch_path(self.fact_root, batch_id))
+        keys = marts.customer_version_keys(self.customers.history(delivery), self.customers.geography(delivery))
+        fact = marts.fact_sales(prior, marts.fact_sales_batch(lines, orders, keys, run.as_of), stage=stage, mark=mark)
+        fact.write.mode("overwrite").parquet(_delivery_path(self.fact_root, delivery))
+
+    def land(self, lines: DataFrame, customers: DataFrame, delivery: int) -> None:
+        """Land a run's customer extract and line delivery, to be applied by the next ``process``."""
+        self.customers.land(customers, delivery)
+        land(lines, self.landing, delivery)
 
-    def deliver(self, lines: DataFrame, customers: DataFrame) -> None:
-        """Land the run's customer extract and line delivery; each is processed as one micro-batch."""
-        self.customers.deliver(customers)
-        land(lines, self.landing)
-        stream = self.spark.readStream.schema(lines.schema).parquet(self.landing)
-        _run_stream(stream, self._apply, self.checkpoint)
+    def process(self) -> None:
+        """Apply all deliveries that wait; does nothing where none does."""
+        self.customers.process()
+        _apply_landed(self.spark, self.landing, self._apply, self.checkpoint)
 
-    def fact(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(_batch_path(self.fact_root, batch_id))
+    def fact(self, delivery: int) -> DataFrame:
+        return self.spark.read.parquet(_delivery_path(self.fact_root, delivery))
 
 
 def streaming_revenue_by_region(
-    spark: SparkSession, fact_dir: str, dim_geography: DataFrame, work_dir: str, files_per_batch: int = 1
+    spark: SparkSession, fact_dir: str, dim_geography: DataFrame, work_dir: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Revenue and line count per region, maintained by a streaming aggregation over fact files.
 
-    The geography dimension is a static, size-checked broadcast lookup; the running aggregate
-    lives in the query's checkpointed state and each micro-batch writes the complete result.
+    The geography dimension is a static lookup; the running aggregate lives in the query's checkpointed
+    state and each micro-batch writes the complete result. A restart with nothing new returns the last one.
     """
     schema = spark.read.parquet(fact_dir).schema
     facts = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(fact_dir)
@@ -130,11 +152,9 @@ def streaming_revenue_by_region(
         .agg(F.sum("net_amount").cast("decimal(38,6)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
     result_root = f"{work_dir}/revenue_by_region"
-    latest: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(result_root, batch_id))
-        latest.append(batch_id)
+        batch.write.mode("overwrite").parquet(f"{result_root}/batch={batch_id}")
 
     query = (
         running.writeStream.outputMode("complete")
@@ -144,4 +164,6 @@ def streaming_revenue_by_region(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(_batch_path(result_root, max(latest)))
+    results = spark.read.parquet(result_root)
+    latest = results.agg(F.max("batch")).first()[0]
+    return results.where(F.col("batch") == F.lit(latest)).drop("batch")

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import checks, runs, streams, warehouse
 from starmart.plans.build import WarehouseRun
-from starmart.sources import StateLocation, first_delivery, new_work_dir, second_delivery
+from starmart.sources import StateLocation, first_delivery, new_work_dir, read_source, second_delivery
+from starmart.streaming import StreamingCustomerHistory, streaming_revenue_by_region
 
 
 def _counts(df):
@@ -61,6 +62,32 @@ def test_streaming_loads_equal_batch_runs(spark, sf0001):
     assert history.exceptAll(expected).count() == 0 and expected.exceptAll(history).count() == 0
 
 
+def test_waiting_extracts_are_applied_one_by_one_and_a_restart_repeats_none(spark, sf0001):
+    runs, work = [first_delivery(sf0001), second_delivery(sf0001)], new_work_dir(spark, "test-backlog")
+    waiting = StreamingCustomerHistory(spark, runs.__getitem__, work)
+    for i, table in enumerate(("src_customer", "src2_customer")):
+        waiting.land(read_source(spark, sf0001, "customer", table), i)
+    waiting.process()
+    expected = warehouse.customer_history_update(spark, sf0001)
+    found = waiting.history(1).select(expected.columns)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+    files = sorted(waiting.history(1).inputFiles())
+    restarted = StreamingCustomerHistory(spark, runs.__getitem__, work)
+    restarted.process()
+    assert sorted(restarted.history(1).inputFiles()) == files
+
+
+def test_revenue_stream_restarts_with_nothing_new(spark):
+    work = new_work_dir(spark, "test-revenue")
+    lines = spark.createDataFrame([("g", "1.50"), ("g", "2.00"), ("x", "9.00")], "geo_scd_key string, net_amount string")
+    lines.withColumn("net_amount", F.col("net_amount").cast("decimal(18,2)")).write.parquet(f"{work}/fact")
+    geo = spark.createDataFrame([("g", "ASIA")], "geo_scd_key string, region_name string")
+    for _ in range(2):
+        row = streaming_revenue_by_region(spark, f"{work}/fact", geo, work).collect()
+        assert [(r.region_name, float(r.revenue), r.lines) for r in row] == [("ASIA", 3.5, 2)]
+
+
 def test_streaming_revenue_equals_batch_aggregate(spark, sf0001):
     streamed = {r.region_name: (r.revenue, r.lines) for r in streams.streaming_revenue_by_region(spark, sf0001).collect()}
     fact = warehouse.fact_sales_incremental(spark, sf0001)
