@@ -9,6 +9,10 @@ ends when its points come later than all components' best so far: most shingles
 Signatures are cut into bands. Texts that share a band are compared whole, each with leaders that the band's members
 elect by different orders, so the comparisons grow with the members and not with their pairs. Links join texts to
 groups; then members that share a band with a leader of another group are compared across groups too.
+
+Where a band still holds several groups, two members that don't lead may be similar. An exact join finds them: with the
+shingles of each text sorted from rare to common, similar texts share one near the start, and the more alike they must
+be, the nearer. What a whole family of texts has in common stands further back, so it makes no pairs.
 """
 
 from __future__ import annotations
@@ -128,16 +132,16 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def candidates(bags: DataFrame) -> DataFrame:
-    """``member``, ``leader`` and the number of elections that joined them, for ``bags`` (``bag``, ``bands``)."""
+    """``member``, ``leader``, in how many bands they met and the ``most`` members of one, for ``bags`` (``bag``, ``bands``)."""
     members = bags.select("bag", F.posexplode("bands").alias("band", "hash"))
     salts = [F.xxhash64("band", F.lit(i)) for i in range(LEADERS)]
     elected = members.groupBy("band", "hash").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(F.col("bag").bitwiseXOR(salt)).alias(f"leader{i}") for i, salt in enumerate(salts)]
     )
     leaders = F.array_distinct(F.array(*[F.col(f"leader{i}").bitwiseXOR(salt) for i, salt in enumerate(salts)]))
-    elected = elected.where("n > 1").select("band", "hash", leaders.alias("leaders"))
-    met = members.join(elected, ["band", "hash"]).select(F.col("bag").alias("member"), F.explode("leaders").alias("leader"))
-    return met.where("member != leader").groupBy("member", "leader").agg(F.count(F.lit(1)).alias("shared"))
+    elected = elected.where("n > 1").select("band", "hash", "n", leaders.alias("leaders"))
+    met = members.join(elected, ["band", "hash"]).select(F.col("bag").alias("member"), "n", F.explode("leaders").alias("leader"))
+    return met.where("member != leader").groupBy("member", "leader").agg(F.count(F.lit(1)).alias("shared"), F.max("n").alias("most"))
 
 
 def similarity(left: str, right: str) -> float:
@@ -166,6 +170,60 @@ def links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def shingle_copies(texts: DataFrame) -> DataFrame:
+    """``bag``, ``size`` and ``shingle`` for each shingle of ``texts`` (``bag``, ``text``); its second copy in a text is another."""
+
+    def cut(batch: pa.RecordBatch) -> dict[str, object]:
+        held = batch.column("words")
+        doc, shingle = shingle_hashes(held.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.diff(held.offsets.to_numpy()))
+        order = np.lexsort((shingle, doc))
+        doc, shingle = doc[order], shingle[order]
+        first = np.r_[True, (doc[1:] != doc[:-1]) | (shingle[1:] != shingle[:-1])]
+        place = np.arange(len(doc))
+        copy = place - np.maximum.accumulate(np.where(first, place, 0))
+        bags = batch.column("bag").to_numpy()
+        return {"bag": bags[doc], "size": np.bincount(doc)[doc], "shingle": _mixed(shingle ^ _mixed(copy.astype(np.uint64))).view(np.int64)}
+
+    hashed = texts.select("bag", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    return map_batches(hashed, "words", cut, "bag long, size long, shingle long")
+
+
+def pairs_across(texts: DataFrame, groups: DataFrame, work: str) -> DataFrame:
+    """All pairs (``member``, ``leader``) of ``texts`` in different ``groups`` that may be similar enough; none is missed.
+
+    Two texts of sizes a and b need ``s / (1 + s) * (a + b)`` common shingles for the similarity s, and the first of these
+    in any order has the others behind it in both texts. Groups meet before their members do, so a large group's members
+    aren't paired with each other.
+    """
+    copies = write_relation(shingle_copies(texts), f"{work}/shingles")
+    common = copies.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    rarest = Window.partitionBy("bag").orderBy("texts", "shingle")  # one text's shingles
+    placed = copies.join(common, "shingle").withColumn("left", F.col("size") - F.row_number().over(rarest) + 1)
+    placed = placed.where((F.col("texts") > 1) & (F.col("left") >= SIMILARITY * F.col("size") - 1e-6))
+    of_group = groups.select(F.col("node").alias("bag"), "component")
+    placed = placed.join(of_group, "bag", "left").select("shingle", "bag", "size", "left", F.coalesce("component", "bag").alias("component"))
+    placed = write_relation(placed, f"{work}/placed")
+
+    needed = SIMILARITY / (1 + SIMILARITY)
+    shorter = placed.where(F.col("left") >= 2 * needed * F.col("size") - 1e-6).select(
+        "shingle", F.col("component").alias("other"), F.col("bag").alias("leader"), F.col("size").alias("other_size"), F.col("left").alias("other_left")
+    )
+    met = placed.join(shorter.select("shingle", "other").distinct(), "shingle").where("component != other")
+    both = met.join(shorter, ["shingle", "other"]).where(
+        (F.col("other_size") <= F.col("size"))
+        & (F.least("left", "other_left") >= needed * (F.col("size") + F.col("other_size")) - 1e-6)
+    )
+    return both.select(F.greatest("bag", "leader").alias("member"), F.least("bag", "leader").alias("leader")).distinct()
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends are in different ``groups``, with ``member_group`` and ``leader_group``."""
+    for end in ("member", "leader"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        pairs = pairs.join(of_end, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    return pairs.where("member_group != leader_group")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``group_id`` (the least id in the group) and ``group_size`` of each row.
 
@@ -187,14 +245,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ranked = write_relation(pairs.withColumn("rank", F.row_number().over(closest)), f"{work}/ranked")
     found = write_relation(links(ranked.where(F.col("rank") <= FIRST_COMPARED), texts), f"{work}/links1")
     groups = connected_components(found, f"{work}/groups1")
-    rest = ranked.where(F.col("rank") > FIRST_COMPARED)
-    for end in ("member", "leader"):
-        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-        rest = rest.join(of_end, end, "left")
-    apart = F.coalesce("member_group", "member") != F.coalesce("leader_group", "leader")
-    found = found.union(write_relation(links(rest.where(apart), texts), f"{work}/links2"))
+    rest = _apart(ranked.where(F.col("rank") > FIRST_COMPARED), groups)
+    found = found.union(write_relation(links(rest, texts), f"{work}/links2"))
     groups = connected_components(found, f"{work}/groups2")
 
+    crowded = _apart(pairs.where("most > 2"), groups)  # of two members one leads
+    mixed = crowded.select(F.explode(F.array("member_group", "leader_group")).alias("component")).distinct()
+    grouped = texts.join(groups.withColumnRenamed("node", "bag"), "bag", "left").withColumn("component", F.coalesce("component", "bag"))
+    open_texts = grouped.join(mixed, "component", "left_semi").select("bag", "text")
+    last = write_relation(links(pairs_across(open_texts, groups, work), texts), f"{work}/links3")
+    if not last.isEmpty():
+        groups = connected_components(found.union(last), f"{work}/groups3")
+
     named = signatures.select("doc_id", "text_hash", "bag").join(groups.withColumnRenamed("node", "bag"), "bag", "left")
     named = named.withColumn("component", F.coalesce("component", "bag"))
     sizes = named.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))

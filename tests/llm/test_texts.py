@@ -36,6 +36,15 @@ def test_near_duplicates_share_a_group(spark):
     assert sorted(r.doc_id for r in near_dedup.keep_one_of_each_group(_frame(spark, texts)).collect()) == [0, 3, 4, 5, 6]
 
 
+def test_pairs_in_a_family_of_similar_texts_are_found(spark):
+    # Made-up texts: all share a template that makes them 0.77 alike, and each two neighbours share a bit more.
+    template = _sentence(5, 350)
+    texts = [f"{template} {_sentence(1000 + i // 2, 14)} {_sentence(5000 + i, 36)}" for i in range(600)]
+    assert near_dedup.similarity(texts[0], texts[1]) > 0.8 > near_dedup.similarity(texts[1], texts[2])
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(_frame(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
 def test_signatures_estimate_weighted_similarity():
     np = near_dedup.np
     shingles, weights = np.arange(1, 301), np.ones(300, int)
