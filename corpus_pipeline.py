@@ -24,9 +24,9 @@ def identified_documents(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Deletes runs of lines that an earlier document has; documents of which nothing is left go."""
+    """Deletes passages that an earlier document has; documents of which nothing is left go."""
     cut = line_dedup.remove_repeated_lines(docs)
-    changed = F.size("removed_lines") > 0
+    changed = F.col("removed_words") > 0
     left = cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     length = F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

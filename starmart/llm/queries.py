@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one has, and the numbers of the removed lines."""
+    """Every document without the passages that an earlier one has, and the numbers of the lines that went whole."""
     return line_dedup.remove_repeated_lines(documents(spark, source_dir)).select("doc_id", "text", "removed_lines")
 
 

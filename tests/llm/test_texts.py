@@ -28,6 +28,36 @@ def test_repeated_runs_go_and_the_first_stays(spark):
     assert line_dedup.remove_repeated_lines(_frame(spark, texts).limit(0)).isEmpty()
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    passage = _sentence(11, 60)
+    other = passage.replace(" ", "\n", 30)
+    texts = [f"one two {passage} three", f"  four five {passage} six\nseven", f"eight {other} nine", f"ten {_sentence(11, 49)} end", "ha " * 10]
+    texts += [f"{_sentence(20 + i, 9)} {_sentence(12, 50, 'xyz')} {_sentence(40 + i, 9)}" for i in range(9)]
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_frame(spark, texts)).collect()}
+    assert [found[i].text for i in (0, 1, 3, 4, 5)] == [texts[0], "  four five six\nseven", *texts[3:6]]
+    assert found[2].text == "eight \nnine"
+    assert [found[i].removed_words for i in range(14)] == [0, 60, 60, 0, 0, 0] + [50] * 8
+
+
+def test_repeated_passages_agree_with_brute_force(spark):
+    chance = random.Random(6)
+    pool = [chance.choice(["a", "b", "c", "d", "e", "f"]) for _ in range(400)]
+    texts = []
+    for _ in range(60):
+        parts = [pool[at : at + chance.randint(5, 30)] for at in chance.choices(range(370), k=5)]
+        texts.append(" ".join(word for part in parts for word in part))
+    seen, expected = set(), []
+    for text in texts:
+        held, gone = text.split(" "), set()
+        for at in range(len(held) - 11):
+            window = tuple(held[at : at + 12])
+            gone.update(range(at, at + 12) if window in seen else ())
+            seen.add(window)
+        expected.append([word for i, word in enumerate(held) if i not in gone])
+    found = line_dedup.remove_repeated_lines(_frame(spark, texts), 12).orderBy("doc_id").collect()
+    assert [r.text.split() for r in found] == expected
+
+
 def test_near_duplicates_share_a_group(spark):
     base = _sentence(3, 200)
     texts = [base, base + " more", base, _sentence(4, 200), None, "", "one two", "one two"]
