@@ -225,11 +225,12 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``group_id`` (the least id in the group) and ``group_size`` of each row.
+    """``doc_id``, ``text_hash``, ``group_id`` (the least id in the group), ``group_size`` and ``component`` of each row.
 
     Texts belong together if a chain of texts joins them in which neighbours have a similarity of 0.8 or more. Texts with
     the same bag of shingles do so at once. Null texts and texts without a word are alone, with a null id only if
-    theirs is null. Repeated rows stay repeated and count in the size. Other columns are ignored.
+    theirs is null. Repeated rows stay repeated and count in the size. Other columns are ignored. The component tells
+    groups without an id apart; it is null for texts without a word.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-dedup")
@@ -262,14 +263,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sizes = named.groupBy("component").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     alone = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     alone = alone.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return named.join(sizes, "component").select("doc_id", "text_hash", "group_id", "group_size").union(
-        alone.select("doc_id", "text_hash", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
+    return named.join(sizes, "component").select("doc_id", "text_hash", "group_id", "group_size", "component").union(
+        alone.select(
+            "doc_id", "text_hash", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"), F.lit(None).cast("long").alias("component")
+        )
     )
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` less near-duplicates: of each group the row with the least id (and text hash) stays, once."""
-    groups = near_duplicate_groups(docs).select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"), "group_id")
-    first = groups.where(F.col("kept_id").eqNullSafe(F.col("group_id"))).groupBy("kept_id").agg(F.min("kept_hash").alias("kept_hash"))
+    """The rows of ``docs`` less near-duplicates: of each group the row with the least id (and text hash) stays, once.
+
+    Null ids come last. Different texts with the same id, or without one, are different documents.
+    """
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_hash")).alias("alone")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = near_duplicate_groups(docs).groupBy("component", alone).agg(F.min(place).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -66,6 +66,13 @@ def test_near_duplicates_share_a_group(spark):
     assert sorted(r.doc_id for r in near_dedup.keep_one_of_each_group(_frame(spark, texts)).collect()) == [0, 3, 4, 5, 6]
 
 
+def test_different_texts_without_an_own_id_stay(spark):
+    a, b, c, d = (_sentence(i, 60) for i in range(70, 74))
+    rows = [(None, a), (None, b), (None, b), (None, f"{a} more"), (7, c), (7, d), (7, d), (8, f"{c} more"), (None, None), (None, "")]
+    kept = near_dedup.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 6 and {(7, c), (7, d), (None, b), (None, None), (None, "")} < {(r.doc_id, r.text) for r in kept}
+
+
 def test_pairs_in_a_family_of_similar_texts_are_found(spark):
     # Made-up texts: all share a template that makes them 0.77 alike, and each two neighbours share a bit more.
     template = _sentence(5, 350)
