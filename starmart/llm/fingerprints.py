@@ -1,6 +1,6 @@
-"""Fingerprints of documents that tell which paragraphs two versions don't share.
+"""Fingerprints of documents that tell which pieces two versions don't share.
 
-A fingerprint is an invertible Bloom lookup table of the text's paragraph digests: each digest is added to one cell of
+A fingerprint is an invertible Bloom lookup table of the digests of the text's pieces: each digest is added to one cell of
 each of three rows, and a cell keeps how many it holds, their exclusive or, and that of their check sums. The cells of
 two versions subtract to those of their difference. A cell with a single digest gives it away; taken out of its other
 cells it bares more, until all are empty. If some stay full, the tables were too small, and the pair is tried again
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starmart.llm.columns import let
 from starmart.sources.storage import new_work_dir, write_relation
 
-PARAGRAPH_CHARS = 400
+# About ten words, so that short texts have several pieces too.
+PIECE_CHARS = 60
 ROW_CELLS = 8
 ROWS = 3
 # A table of 24 cells gives back about a dozen digests; larger differences are dealt so that each gets about five.
@@ -24,10 +25,10 @@ _PEELS = 8
 _CELL = "struct<n: int, digest: bigint, checks: bigint>"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs: lines, cut after every PARAGRAPH_CHARS characters; null has none."""
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"([^\n]{{1,{PARAGRAPH_CHARS}}})"))
-    return F.array_distinct(F.transform(paragraphs, lambda x: F.xxhash64(x)))
+def piece_digests(text: Column) -> Column:
+    """Distinct digests of a text's pieces: lines, cut after sentences and PIECE_CHARS characters at most; null has none."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"([^\n.!?。！？]{{0,{PIECE_CHARS - 1}}}[^\n])"))
+    return F.array_distinct(F.transform(pieces, lambda x: F.xxhash64(x)))
 
 
 def _entry(digest: Column, n: Column, seed: Column) -> Column:
@@ -172,7 +173,7 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     others = [name for name in texts.columns if name not in ("text", "edited_text", "next_id")]
     digests = texts.select(
         *others, "next_id", F.monotonically_increasing_id().alias("version_key"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited_text")).alias("edited"),
+        piece_digests(F.col("text")).alias("own"), piece_digests(F.col("edited_text")).alias("edited"),
     )
     stored = write_relation(digests, f"{work}/digests").repartition("version_key")
     tables = {"own_cells": cells(F.col("own"), F.lit(0)), "edited_cells": cells(F.col("edited"), F.lit(0))}

@@ -142,3 +142,11 @@ def test_fingerprints_recover_the_differences(spark):
     found = fingerprints.compare_versions(texts).orderBy("doc_id").collect()
     assert [(r.near_edited, r.near_next) for r in found] == [(0.75, 0.25), (1.0, 0.0), (1.0, 0.0)]
     assert [r.fingerprint == r.edited_fingerprint for r in found] == [False, True, True]
+
+
+def test_short_edited_texts_stay_alike(spark):
+    text = _sentence(80, 50)
+    rows = [(0, text, text[:225] + _sentence(81, 12), 1), (1, _sentence(82, 50), "", 0)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long")
+    found = fingerprints.compare_versions(texts).orderBy("doc_id").first()
+    assert found.near_edited > 0.4 and found.near_next == 0
