@@ -45,7 +45,7 @@ def features(word: str, lexicon: dict[str, tuple[int, ...]]) -> list[int]:
     """Buckets of a lower-case word's features."""
     marked = f"<{word}>"
     names = [f"^{word[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}$" for n in (1, 2, 3)]
-    names += [marked[i : i + n] for n in (2, 3) for i in range(min(len(marked), 40) - n + 1)]
+    names += [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
     names += [f"lexicon {i}" for i in lexicon.get(word, ())]
     return [crc32(name.encode()) % BUCKETS for name in names]
 

@@ -121,6 +121,11 @@ def test_languages_of_switched_text(spark):
     assert languages.train_language_model(spark.createDataFrame([], SCHEMA)) is None
 
 
+def test_all_letters_of_a_long_run_count():
+    near_end = languages.features("ab" * 30 + "qz" + "ab" * 5, {})
+    assert languages.crc32(b"qz") % languages.BUCKETS in near_end
+
+
 def test_toxic_words_raise_the_severity(spark):
     # Made-up insults mark the toxic texts.
     texts = [_sentence(i, 40) + (" wretchling" * (1 + i % 5) if i % 4 == 0 else "") for i in range(400)]
