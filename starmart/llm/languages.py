@@ -15,13 +15,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import map_arrow, map_batches, small_batches
 from starmart.llm.columns import let, words
 
-# The model is fitted to about so many texts of each language, and to one passage of each.
+# The model is fitted to about so many texts of each language, twice as many at most, and to one passage of each.
 FITTED_TEXTS = 600
 PASSAGE_WORDS = 40
 LEXICON_WORDS = 2_000
@@ -127,10 +127,11 @@ def fit(passages: list[tuple[str, list[str]]], steps: int = 60) -> LanguageModel
 def train_language_model(texts: DataFrame) -> LanguageModel | None:
     """A model from ``text`` and ``lang`` of ``texts``; nulls don't count; None if nothing is left to learn from.
 
-    Texts are chosen by their hash, and passages begin at a place that it decides too.
+    Texts are chosen by their hash, and passages begin at a place that it decides too. Copies of a text count once.
     """
     known = texts.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    sizes = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}  # one row a language
+    distinct = known.select("lang", "hash").distinct()
+    sizes = {row.lang: row["count"] for row in distinct.groupBy("lang").count().collect()}  # one row a language
     if not sizes:
         return None
     rare_enough = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(1, n // FITTED_TEXTS))]), F.col("lang"))
@@ -139,7 +140,9 @@ def train_language_model(texts: DataFrame) -> LanguageModel | None:
         words(F.lower("text")),
         lambda w: F.slice(w, F.pmod(F.col("hash"), F.greatest(F.size(w) - PASSAGE_WORDS, F.lit(1))).cast("int") + 1, PASSAGE_WORDS),
     )
-    rows = chosen.select("lang", "hash", F.array_join(passage, " ").alias("passage")).orderBy("lang", "hash").collect()
+    once = chosen.select("lang", "hash", F.array_join(passage, " ").alias("passage")).dropDuplicates(["lang", "hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))  # about FITTED_TEXTS rows a language
+    rows = once.withColumn("place", place).where(F.col("place") <= 2 * FITTED_TEXTS).orderBy("lang", "hash").collect()
     passages = [(row.lang, held) for row in rows if (held := _WORD.findall(row.passage))]
     return fit(passages) if passages else None
 

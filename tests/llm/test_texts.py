@@ -121,6 +121,12 @@ def test_languages_of_switched_text(spark):
     assert languages.train_language_model(spark.createDataFrame([], SCHEMA)) is None
 
 
+def test_copies_of_a_text_are_learnt_once(spark, monkeypatch):
+    docs = [(i, _sentence(0 if i < 900 else i, 30), "aa") for i in range(1000)]
+    monkeypatch.setattr(languages, "fit", lambda passages: passages)
+    assert len(languages.train_language_model(spark.createDataFrame(docs, SCHEMA))) == 101
+
+
 def test_all_letters_of_a_long_run_count():
     near_end = languages.features("ab" * 30 + "qz" + "ab" * 5, {})
     assert languages.crc32(b"qz") % languages.BUCKETS in near_end
