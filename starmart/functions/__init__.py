@@ -5,6 +5,7 @@ from starmart.functions.dates import (
     change_time,
     date_spine,
     latest_of,
+    parse_change_time,
     parse_date_text,
     parse_timestamp_text,
     timestamp_literal,
@@ -22,6 +23,7 @@ __all__ = [
     "date_spine",
     "key_part",
     "latest_of",
+    "parse_change_time",
     "parse_date_text",
     "parse_timestamp_text",
     "surrogate_key",

@@ -11,6 +11,8 @@ ColumnOrName = Column | str
 
 # Shape a date text must have before it is parsed: exactly yyyy-MM-dd with ASCII digits.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The same for a time: exactly yyyy-MM-dd HH:mm:ss. A cast trims white space, so not even a last line break may pass.
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -38,6 +40,12 @@ def parse_timestamp_text(c: ColumnOrName) -> Column:
     return parse_date_text(c).cast("timestamp_ntz")
 
 
+def parse_change_time(c: ColumnOrName) -> Column:
+    """Zoneless timestamp from text that is exactly a valid ``yyyy-MM-dd HH:mm:ss``, else NULL."""
+    col = _col(c)
+    return F.when(col.rlike(TIME_TEXT_PATTERN), col.try_cast("timestamp_ntz"))
+
+
 def change_time(key: ColumnOrName, modulus: int, base: str = "2020-01-01 00:00:00") -> Column:
     """Key-derived change time: ``base`` plus ``key mod modulus`` days, zoneless (SQL ``mod`` sign)."""
     return F.timestamp_add("DAY", _col(key) % F.lit(modulus), timestamp_literal(base))

@@ -98,6 +98,12 @@ def fact_referential_integrity(spark: SparkSession, source_dir: str) -> DataFram
     return audits.fact_referential_integrity(r.fact_sales_1, r.dim_customer_1, r.dim_geography_1)
 
 
+def fact_sales_dangling_after_second_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales facts of both runs whose version keys are missing from the dimensions after the second run."""
+    r = TwoRuns(spark, source_dir)
+    return audits.fact_referential_integrity(r.fact_sales_2, r.dim_customer_2, r.dim_geography_2)
+
+
 def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged lines without a staged order."""
     f = TwoRuns(spark, source_dir, store=False).first

@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import high_water_mark
-from starmart.plans import marts, staging
+from starmart.plans import customer_log, marts, staging
 from starmart.plans.layers import RunLayers
-from starmart.sources import StateLocation, first_delivery, new_work_dir, second_delivery
+from starmart.sources import StateLocation, first_delivery, new_work_dir, read_source, second_delivery
 
 
 class TwoRuns:
@@ -110,6 +110,13 @@ class TwoRuns:
         stage = (lambda df: self.work.write("batch_orders_2", df)) if self.store else None
         return self._keep("fact_orders_2", marts.fact_orders(self.fact_orders_1, self.orders_batch_2, stage=stage))
 
+    @cached_property
+    def logged_history(self) -> DataFrame:
+        """Customer history from the change log, which neither run needs."""
+        log = read_source(self.spark, self.first.delivery.location, "customer_log", "src_customer_log")
+        history = customer_log.customer_history_from_log(log, self.first.stg_nations, self.first.stg_regions)
+        return self._keep("customer_history_from_log", history)
+
     @cached_property
     def dim_customer_2(self) -> DataFrame:
         return marts.dim_customer(self.customer_history_2)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.context import TwoRuns
-from starmart.plans import reports
+from starmart.plans import customer_log, reports
 from starmart.plans.marts import dim_date
 from starmart.plans.reports import run_date_of
 
@@ -111,3 +113,36 @@ def approx_distinct_customers_by_region_month(spark: SparkSession, source_dir: s
     """Approximate distinct buying customers per region and order month."""
     r = _runs(spark, source_dir)
     return reports.approx_distinct_customers_by_region_month(r.fact_sales_1, r.dim_geography_1)
+
+
+def revenue_by_order_priority(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue and lines per order priority and order month."""
+    r = _runs(spark, source_dir)
+    return reports.revenue_by_order_priority(r.fact_sales_1, r.fact_orders_1)
+
+
+def revenue_by_region_as_of_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per region in which customers lived when they ordered."""
+    r = _runs(spark, source_dir)
+    return customer_log.revenue_by_region_as_of_order_date(r.fact_sales_1, r.logged_history)
+
+
+def order_backlog_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines ordered but not shipped at each month end up to the first run."""
+    r = _runs(spark, source_dir)
+    return reports.order_backlog_by_month_end(r.fact_sales_1, dim_date(spark, r.first.as_of))
+
+
+def executive_sales_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines, orders and customers by region, segment and month, with all subtotals."""
+    r = _runs(spark, source_dir)
+    return reports.executive_sales_dashboard(r.fact_sales_1, r.dim_geography_1, r.dim_customer_1)
+
+
+# Months that the report on the customer base covers.
+MOVEMENT_MONTHS = dt.date(1992, 1, 1), dt.date(2024, 11, 1)
+
+
+def customer_base_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who joined, left or moved, per region, market segment and month."""
+    return customer_log.customer_base_movement(_runs(spark, source_dir).logged_history, *MOVEMENT_MONTHS)

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from starmart.jobs.context import TwoRuns
 from starmart.operators import current_versions, high_water_mark, after_high_water, sync_columns, upsert
 from starmart.plans.layers import RunLayers
+from starmart.plans.customer_log import compacted_history
+from starmart.plans.marts import customer_history
 from starmart.plans.marts import dim_date as build_dim_date
 from starmart.plans.quality import store_checked
 from starmart.sources import StateLocation, first_delivery, new_work_dir
 
+# Run that first gets customers with a loyalty tier.
+NEW_ATTRIBUTE_AS_OF = "2025-01-01 00:00:00"
+
 
 def _first(spark: SparkSession, source_dir: str) -> RunLayers:
     return RunLayers(spark, first_delivery(source_dir))
@@ -88,6 +93,29 @@ def customer_history_update(spark: SparkSession, source_dir: str) -> DataFrame:
     return TwoRuns(spark, source_dir).customer_history_2
 
 
+def customer_history_from_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer history from the change log (stored): a version for every change."""
+    return TwoRuns(spark, source_dir).logged_history
+
+
+def customer_history_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logged history with equal successive versions merged, stored beside the map of their version keys."""
+    runs = TwoRuns(spark, source_dir)
+    history, keys = compacted_history(runs.logged_history)
+    runs.work.write("customer_version_map", keys)
+    return runs.work.write("customer_history_compacted", history)
+
+
+def customer_history_new_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The second run's history after a later extract, taken from the change log, brings the loyalty tier."""
+    runs = TwoRuns(spark, source_dir)
+    extract = current_versions(runs.logged_history).drop("valid_from", "valid_to")
+    history = customer_history(runs.customer_history_2, extract, NEW_ATTRIBUTE_AS_OF)
+    return runs.work.write("customer_history_widened", history).select(
+        *[c for c in history.columns if c != "loyalty_tier"], "loyalty_tier"
+    )
+
+
 def geography_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Geography history after both runs."""
     return TwoRuns(spark, source_dir).geography_history_2

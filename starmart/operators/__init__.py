@@ -19,6 +19,7 @@ from starmart.operators.upsert import (
     sync_columns,
     upsert,
 )
+from starmart.operators.versions import versions_at, versions_from_log, with_run_start
 
 __all__ = [
     "after_high_water",
@@ -38,6 +39,9 @@ __all__ = [
     "sync_columns",
     "unique",
     "upsert",
+    "versions_at",
+    "versions_from_log",
     "violations",
     "with_current_flag",
+    "with_run_start",
 ]

@@ -248,6 +248,85 @@ def approx_distinct_customers_by_region_month(
     )
 
 
+def revenue_by_order_priority(fact_sales: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Net revenue and lines per order priority and order month; lines are summed per order before the join."""
+    per_order = fact_sales.groupBy("order_id").agg(F.sum("net_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    orders = fact_orders.select("order_id", "order_priority", year_month("order_date").alias("year_month"))
+    return per_order.join(orders, "order_id").groupBy("order_priority", "year_month").agg(
+        F.sum("revenue").cast(DEC).alias("revenue"), F.sum("lines").alias("lines")
+    )
+
+
+def order_backlog_by_month_end(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per month end of the calendar: lines ordered but not shipped, their net value and the oldest order date.
+
+    A line is open from the month end that follows its order to the last one before it ships. Lines are first counted
+    per pair of these two days; only the pairs, whose number depends on the calendar alone, are spread over months.
+    """
+    month_ends = dim_date.where("date_day = month_end_date").select("month_end_date")
+    begin, end = month_ends.agg(F.min("month_end_date"), F.max("month_end_date")).first()
+    pairs = (
+        fact_sales.select(
+            F.last_day("order_date").alias("first"), F.date_sub(F.trunc("ship_date", "month"), 1).alias("last"),
+            "order_date", "net_amount",
+        )
+        .where("first <= last")
+        .groupBy("first", "last")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("amount"), F.min("order_date").alias("oldest"))
+    )
+    inside = pairs.where((F.col("first") <= F.lit(end)) & (F.col("last") >= F.lit(begin)))
+    from_month, to_month = F.greatest("first", F.lit(begin)), F.least("last", F.lit(end))
+    months = F.sequence(F.trunc(from_month, "month"), F.trunc(to_month, "month"), F.expr("interval 1 month"))
+    open_at = inside.withColumn("month", F.explode(months)).groupBy(F.last_day("month").alias("month_end_date")).agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("amount"), F.min("oldest").alias("oldest_order_date")
+    )
+    return month_ends.join(open_at, "month_end_date", "left").select(
+        "month_end_date",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("open_lines"),
+        F.coalesce("amount", F.lit(0)).cast(DEC).alias("open_amount"),
+        "oldest_order_date",
+    )
+
+
+DASHBOARD_GROUPS = ["region_name", "market_segment", "year_month"]
+
+
+def executive_sales_dashboard(fact_sales: DataFrame, dim_geography: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Revenue, lines, orders and customers by region, market segment and order month, with all subtotals.
+
+    Lines are reduced to orders before they meet the dimensions, and orders to customers per group before subtotals
+    copy them. Only an order whose lines differ in customer, date or versions keeps its id, so that no total counts it
+    twice.
+    """
+    versions = ["customer_id", "geo_scd_key", "customer_scd_key", "order_date"]
+    per_order = fact_sales.groupBy("order_id", *versions).agg(
+        F.sum("net_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    parts = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    named = (
+        per_order.withColumn("split_order", F.when(parts > 1, F.col("order_id")))
+        .join(dim_geography.select("geo_scd_key", "region_name"), "geo_scd_key", "left")
+        .join(dim_customer.select("customer_scd_key", "market_segment"), "customer_scd_key", "left")
+        .withColumn("year_month", year_month("order_date"))
+    )
+    keys = [*DASHBOARD_GROUPS, "customer_id", "split_order"]
+    cells = named.groupBy(*keys).agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
+        F.count(F.when(F.col("split_order").isNull(), 1)).alias("orders"),
+    )
+    subsets = [[g for i, g in enumerate(DASHBOARD_GROUPS) if kept >> i & 1] for kept in range(2 ** len(DASHBOARD_GROUPS))]
+    flags = dict(zip(["region_total", "segment_total", "month_total"], DASHBOARD_GROUPS))
+    totals = cells.groupingSets([[*s, "customer_id", "split_order"] for s in subsets], *keys).agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
+        *[(F.grouping(g) == 1).alias(flag) for flag, g in flags.items()],
+    )
+    return totals.groupBy(*DASHBOARD_GROUPS, *flags).agg(
+        F.sum("revenue").cast(DEC).alias("revenue"), F.sum("lines").alias("lines"),
+        (F.sum("orders") + F.count_distinct("split_order")).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def mart_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each named table, one aggregation per table."""
     parts = [

@@ -62,6 +62,18 @@ SOURCE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("l_shipmode", "string"),
         ("l_comment", "string"),
     ],
+    "customer_log": [
+        ("c_custkey", "bigint"),
+        ("c_changed", "string"),
+        ("c_op", "string"),
+        ("c_name", "string"),
+        ("c_address", "string"),
+        ("c_phone", "string"),
+        ("c_nationkey", "bigint"),
+        ("c_acctbal", "double"),
+        ("c_mktsegment", "string"),
+        ("c_tier", "string"),
+    ],
 }
 
 # Key columns without which a build cannot start.
@@ -71,6 +83,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "customer": ("c_custkey",),
     "orders": ("o_orderkey",),
     "lineitem": ("l_orderkey", "l_linenumber"),
+    "customer_log": ("c_custkey", "c_changed"),
 }
 
 # Type each raw column takes in staging; date texts are parsed leniently and are not listed.
