@@ -10,25 +10,34 @@ runs again into a fresh location.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import year_month
 from starmart.operators import high_water_mark
 from starmart.plans import marts
 from starmart.plans.layers import RunLayers
+from starmart.plans.losses import conversion_losses
 from starmart.plans.quality import quality_report
-from starmart.sources import Delivery, StateLocation, publish_table, publish_view
+from starmart.sources import Delivery, Part, StateLocation, publish_table, publish_view
 
 STORED_RELATIONS = ["customer_history", "geography_history", "dim_date", "fact_sales", "fact_orders"]
 
 
 class WarehouseRun:
-    """One scheduled run from ``previous`` (None for the first build) into ``out``."""
+    """One scheduled run from ``previous`` (None for the first build) into ``out``.
 
-    def __init__(self, spark: SparkSession, delivery: Delivery, out: str, previous: str | None = None):
+    With ``reload_facts`` the run keeps the previous histories as they are and builds both facts anew, with the rows
+    that the high-water marks of earlier runs left out.
+    """
+
+    def __init__(
+        self, spark: SparkSession, delivery: Delivery, out: str, previous: str | None = None, reload_facts: bool = False
+    ):
         self.spark = spark
+        self.reload_facts = reload_facts
         self.delivery = delivery
         self.previous = StateLocation(previous) if previous else None
         self.state = StateLocation(out)
@@ -39,6 +48,26 @@ class WarehouseRun:
     def _prior(self, name: str) -> DataFrame | None:
         return self.previous.read(self.spark, name) if self.previous else None
 
+    def _prior_fact(self, name: str) -> DataFrame | None:
+        return None if self.reload_facts else self._prior(name)
+
+    def _update_history(self, name: str, update: Callable, source: DataFrame) -> None:
+        """Apply the run's extract to a history, or refer to the previous one where only facts are reloaded."""
+        if self.reload_facts:
+            self.state.refer(name, self.previous.parts(self.spark, name) or [Part(None, self.previous.relation_path(name), 0)])
+            self.stored[name] = self._prior(name)
+        else:
+            self.stored[name] = self.state.write(name, update(self._prior(name), source, self.delivery.as_of))
+
+    def _count_losses(self) -> None:
+        """Count and keep what can't be converted in the extracts that came since the previous run."""
+        kinds = {table: kind for kind in ("customer", "orders", "lineitem") for table in getattr(self.delivery, kind)}
+        before = self._prior("conversion_losses")
+        if before is not None:
+            counted = {r["table_name"] for r in before.select("table_name").distinct().collect()}  # one row a delivery
+            kinds = {table: kind for table, kind in kinds.items() if table not in counted}
+        self.stored["conversion_losses"] = conversion_losses(self.spark, self.delivery.location, kinds, self.state, before)
+
     def _stage(self, name: str):
         return lambda df: self.state.write(f"batches/{name}", df)
 
@@ -54,12 +83,13 @@ class WarehouseRun:
             publish_view(getattr(layers, name), "intermediate", name)
         yield "publish_views"
 
-        cust = marts.customer_history(self._prior("customer_history"), layers.int_customer, as_of)
-        self.stored["customer_history"] = self.state.write("customer_history", cust)
+        self._count_losses()
+        yield "conversion_losses"
+
+        self._update_history("customer_history", marts.customer_history, layers.int_customer)
         yield "customer_history"
 
-        geo = marts.geography_history(self._prior("geography_history"), layers.int_geography, as_of)
-        self.stored["geography_history"] = self.state.write("geography_history", geo)
+        self._update_history("geography_history", marts.geography_history, layers.int_geography)
         yield "geography_history"
 
         dim_customer = marts.dim_customer(self.stored["customer_history"])
@@ -75,16 +105,16 @@ class WarehouseRun:
         keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
         prior_marks = self._prior_marks()
         sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
-        sales = marts.fact_sales(self._prior("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
+        sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
                                  mark=prior_marks.get("fact_sales"))
-        self.stored["fact_sales"] = self.state.write("fact_sales", sales)
+        self.stored["fact_sales"] = self.state.write_parts("fact_sales", sales, year_month(marts.SALES_CURSOR))
         self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
         yield "fact_sales"
 
         orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
-        orders = marts.fact_orders(self._prior("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
+        orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
                                    mark=prior_marks.get("fact_orders"))
-        self.stored["fact_orders"] = self.state.write("fact_orders", orders)
+        self.stored["fact_orders"] = self.state.write_parts("fact_orders", orders, year_month(marts.ORDERS_CURSOR))
         self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
         yield "fact_orders"
 
@@ -110,13 +140,9 @@ class WarehouseRun:
 
     def _prior_marks(self) -> dict:
         """High-water marks kept with the previous state, so its facts need no scan to find them."""
-        if self.previous is None:
-            return {}
-        try:
-            rows = self.previous.read(self.spark, "marks").collect()
-        except Exception:
+        if self.previous is None or self.reload_facts:
             return {}
-        return {r["relation"]: r["high_water"] for r in rows}
+        return {r["relation"]: r["high_water"] for r in self._prior("marks").collect()}
 
     def _new_mark(self, name: str, cursor: str, prior_marks: dict):
         """The stored fact's mark: the previous mark advanced by the merged batch only.
@@ -155,3 +181,20 @@ def warehouse_build(spark: SparkSession, delivery: Delivery, out: str) -> DataFr
 def warehouse_incremental_run(spark: SparkSession, delivery: Delivery, previous: str, out: str) -> DataFrame:
     """Next scheduled run: apply ``delivery`` to the committed state at ``previous``, into ``out``."""
     return WarehouseRun(spark, delivery, out, previous=previous).run()
+
+
+def fact_changes(previous: StateLocation, current: StateLocation, spark: SparkSession) -> DataFrame:
+    """Each row of both current facts, and whether the previous fact lacked it, had other values or the same."""
+    parts = []
+    for name, key in (("fact_sales", "sales_line_key"), ("fact_orders", "order_fact_key")):
+        now, before = current.read(spark, name), previous.read(spark, name)
+        values = F.struct(*[c for c in now.columns if c not in (key, "updated_at")])
+        joined = now.withColumn("now", values).join(before.select(key, values.alias("before")), key, "left")
+        change = (
+            F.when(F.col("before").isNull(), "added").when(F.col("now").eqNullSafe(F.col("before")), "same").otherwise("changed")
+        )
+        parts.append(joined.select(
+            F.lit(name).alias("fact_name"), F.col(key).alias("row_key"), "order_id", "net_amount", "customer_scd_key",
+            "geo_scd_key", change.alias("change"),
+        ))
+    return parts[0].unionByName(parts[1])

@@ -12,7 +12,9 @@ from starmart.sources.catalog import (
     table_path,
 )
 from starmart.sources.storage import (
+    Part,
     StateLocation,
+    is_stored,
     new_work_dir,
     publish_table,
     publish_view,
@@ -25,8 +27,10 @@ __all__ = [
     "SOURCE_SCHEMAS",
     "STAGING_TYPES",
     "Delivery",
+    "Part",
     "StateLocation",
     "first_delivery",
+    "is_stored",
     "new_work_dir",
     "publish_table",
     "publish_view",

@@ -5,6 +5,9 @@ new state under a fresh location and writes a commit marker last. A reader only
 whose marker exists, so a run that stops part-way leaves the previous state intact and its partial
 output is simply never referenced. Nothing is deleted.
 
+A state may keep a relation in parts, such as the months of a fact, and may refer to parts that an earlier
+state wrote. So a run rewrites only what it changes, and each state still reads as a whole.
+
 Working folders live under the cluster's shared checkpoint folder (``spark.checkpoint.dir``), which
 every executor can reach; a local folder is only created where that setting is unset (local runs and
 tests).
@@ -15,9 +18,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_state_committed"
@@ -48,11 +53,24 @@ def write_relation(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return df.sparkSession.read.parquet(path)
 
 
+PARTS = "_parts"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # the folder name that Spark gives to rows without a value
+
+
+class Part(NamedTuple):
+    """Rows of a relation that share a value (None where they have none), and the folder that holds them."""
+
+    value: str | None
+    folder: str
+    rows: int
+
+
 class StateLocation:
     """One stored warehouse state: a folder of relations plus a commit marker written last."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._parts: dict[str, list[Part]] = {}
 
     def relation_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -60,25 +78,63 @@ class StateLocation:
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         return write_relation(df, self.relation_path(name), partition_by)
 
+    def write_parts(self, name: str, df: DataFrame, value: Column, kept: Sequence[Part] = ()) -> DataFrame:
+        """Write ``df`` in one part per text ``value`` beside the ``kept`` parts of an earlier state; returns all rows.
+
+        Large parts are spread over several tasks, small ones share one.
+        """
+        spark, path = df.sparkSession, self.relation_path(name)
+        dealt = df.withColumn("part", value).hint("rebalance", "part")
+        dealt.write.mode("errorifexists").partitionBy("part").parquet(path)
+        stored = spark.read.schema(dealt.schema).parquet(path)
+        counts = stored.groupBy("part").count().collect()  # one row a part
+        written = [Part(r["part"], f"{path}/part={r['part'] or NO_VALUE}", r["count"]) for r in counts]
+        if not written and not kept:
+            written = [Part(None, f"{path}/empty", 0)]
+            write_relation(df.limit(0), written[0].folder)
+        self.refer(name, [*kept, *written])
+        return self._read_parts(spark, name)
+
+    def refer(self, name: str, parts: Sequence[Part]) -> None:
+        """Let this state have a relation whose ``parts`` lie where they are, also in other states."""
+        self._parts[name] = list(parts)
+
+    def parts(self, spark: SparkSession, name: str) -> list[Part]:
+        """The parts of a committed relation; none where it was written as a whole."""
+        if not self._parts:
+            if not self.is_committed(spark):
+                raise ValueError(f"state at {self.path} was never committed")
+            for r in spark.read.parquet(f"{self.path}/{PARTS}").collect():  # a row a part, such as a month
+                self._parts.setdefault(r["relation"], []).append(Part(r["value"], r["folder"], r["rows"]))
+        return self._parts.get(name, [])
+
+    def _read_parts(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(*[part.folder for part in self._parts[name]])
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        if not self.is_committed(spark):
-            raise ValueError(f"state at {self.path} was never committed")
-        return spark.read.parquet(self.relation_path(name))
+        return self._read_parts(spark, name) if self.parts(spark, name) else spark.read.parquet(self.relation_path(name))
 
     def commit(self, spark: SparkSession, summary: DataFrame) -> DataFrame:
-        """Write the marker (the run's relation summary); only now does the state become readable."""
+        """Write the list of parts, then the marker (the run's relation summary); only now is the state readable."""
+        rows = [(name, *part) for name, parts in self._parts.items() for part in parts]
+        parts = spark.createDataFrame(rows, "relation string, value string, folder string, rows long")
+        parts.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{PARTS}")
         marker = summary.withColumn("committed", F.lit(True))
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{COMMIT_MARKER}")
         return spark.read.parquet(f"{self.path}/{COMMIT_MARKER}").drop("committed")
 
     def is_committed(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(f"{self.path}/{COMMIT_MARKER}").schema
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return False
-        return True
+        return is_stored(spark, f"{self.path}/{COMMIT_MARKER}")
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a relation can be read at ``path``; other errors than its absence are raised."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
 
 
 def publish_view(df: DataFrame, layer: str, name: str) -> str:
