@@ -11,6 +11,7 @@ from starmart.sources.catalog import (
     second_delivery,
     table_path,
 )
+from starmart.sources.catalogue import Catalogue
 from starmart.sources.storage import (
     Part,
     StateLocation,
@@ -26,6 +27,7 @@ __all__ = [
     "REQUIRED_COLUMNS",
     "SOURCE_SCHEMAS",
     "STAGING_TYPES",
+    "Catalogue",
     "Delivery",
     "Part",
     "StateLocation",
