@@ -54,7 +54,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     Where Spark measures the batch's keys as small it broadcasts them, and the target isn't shuffled.
     """
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch)
+    return kept.select(*target.columns).unionByName(batch)
 
 
 def incremental_load(

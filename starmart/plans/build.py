@@ -10,7 +10,7 @@ runs again into a fresh location.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,42 @@ class WarehouseRun:
 
     def steps(self) -> Iterator[str]:
         """Run step by step, yielding each step's name once its output is stored."""
+        layers, as_of = self.layers, self.delivery.as_of
+        dims = yield from self._dimension_steps()
+
+        keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
+        prior_marks = self._prior_marks()
+        sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
+        sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
+                                 mark=prior_marks.get("fact_sales"))
+        self.stored["fact_sales"] = self.state.write_parts("fact_sales", sales, year_month(marts.SALES_CURSOR))
+        self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
+        yield "fact_sales"
+
+        orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
+        orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
+                                   mark=prior_marks.get("fact_orders"))
+        self.stored["fact_orders"] = self.state.write_parts("fact_orders", orders, year_month(marts.ORDERS_CURSOR))
+        self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
+        yield "fact_orders"
+
+        self.state.write("unsettled_lines", marts.unsettled_lines(layers.stg_lineitems, layers.stg_orders))
+        for name, staged in (("staged_orders", "stg_orders"), ("staged_lines", "stg_lineitems")):
+            self.state.refer(name, [Part(None, self.state.relation_path(f"staging/{staged}"), 0)])
+        yield "open_lines_for_later"
+
+        checked = layers.staged() | dims | {
+            "int_customer": layers.int_customer,
+            "int_geography": layers.int_geography,
+            "int_sales": layers.int_sales,
+            "int_orders": layers.int_orders,
+            "fact_sales": self.stored["fact_sales"],
+            "fact_orders": self.stored["fact_orders"],
+        }
+        yield from self._closing_steps(checked)
+
+    def _dimension_steps(self) -> Generator[str, None, dict[str, DataFrame]]:
+        """Publish the views, count lost values and store histories and calendar; gives the dimensions."""
         spark, layers, as_of = self.spark, self.layers, self.delivery.as_of
         if self.previous is not None and not self.previous.is_committed(spark):
             raise ValueError(f"previous state {self.previous.path} is not a complete state")
@@ -92,50 +128,29 @@ class WarehouseRun:
         self._update_history("geography_history", marts.geography_history, layers.int_geography)
         yield "geography_history"
 
-        dim_customer = marts.dim_customer(self.stored["customer_history"])
-        dim_geography = marts.dim_geography(self.stored["geography_history"])
-        publish_view(dim_customer, "marts", "dim_customer")
-        publish_view(dim_geography, "marts", "dim_geography")
+        dims = {
+            "dim_customer": marts.dim_customer(self.stored["customer_history"]),
+            "dim_geography": marts.dim_geography(self.stored["geography_history"]),
+        }
+        for name, df in dims.items():
+            publish_view(df, "marts", name)
 
         self.stored["dim_date"] = publish_table(
             marts.dim_date(spark, as_of), self.state.relation_path("dim_date"), marts.CALENDAR_DESCRIPTIONS
         )
         yield "dim_date"
+        return dims | {"dim_date": self.stored["dim_date"]}
 
-        keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
-        prior_marks = self._prior_marks()
-        sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
-        sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
-                                 mark=prior_marks.get("fact_sales"))
-        self.stored["fact_sales"] = self.state.write_parts("fact_sales", sales, year_month(marts.SALES_CURSOR))
-        self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
-        yield "fact_sales"
-
-        orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
-        orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
-                                   mark=prior_marks.get("fact_orders"))
-        self.stored["fact_orders"] = self.state.write_parts("fact_orders", orders, year_month(marts.ORDERS_CURSOR))
-        self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
-        yield "fact_orders"
-
-        checked = {
-            **layers.staged(),
-            "int_customer": layers.int_customer,
-            "int_geography": layers.int_geography,
-            "int_sales": layers.int_sales,
-            "int_orders": layers.int_orders,
-            "dim_customer": dim_customer,
-            "dim_geography": dim_geography,
-            **{n: self.stored[n] for n in ("dim_date", "fact_sales", "fact_orders")},
-        }
-        self.stored["quality_report"] = self.state.write("quality_report", quality_report(checked, as_of))
+    def _closing_steps(self, checked: dict[str, DataFrame]) -> Iterator[str]:
+        """Check the given relations and commit the state with its marks."""
+        self.stored["quality_report"] = self.state.write("quality_report", quality_report(checked, self.delivery.as_of))
         yield "quality_report"
 
-        marks = spark.createDataFrame(
+        marks = self.spark.createDataFrame(
             [(name, mark) for name, mark in self.marks.items()], "relation string, high_water date"
         )
         self.state.write("marks", marks.coalesce(1))
-        self.summary = self.state.commit(spark, self._summary())
+        self.summary = self.state.commit(self.spark, self._summary())
         yield "commit"
 
     def _prior_marks(self) -> dict:

@@ -123,3 +123,10 @@ def fact_sales(target: DataFrame | None, batch: DataFrame, stage=None, mark=None
 def fact_orders(target: DataFrame | None, batch: DataFrame, stage=None, mark=None) -> DataFrame:
     """Order fact after a run: full load, or orders dated past the stored mark upserted by order id."""
     return incremental_load(target, batch, ["order_id"], ORDERS_CURSOR, stage=stage, mark=mark)
+
+
+def unsettled_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Staged lines that a later delivery may still bring into the facts: no ship date yet, or no order."""
+    known = orders.select("order_id", F.lit(True).alias("has_order"))
+    open_lines = lines.join(known, "order_id", "left").where(F.col("has_order").isNull() | F.col("ship_date").isNull())
+    return open_lines.select(*lines.columns)

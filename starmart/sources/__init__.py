@@ -6,6 +6,7 @@ from starmart.sources.catalog import (
     STAGING_TYPES,
     Delivery,
     first_delivery,
+    new_in_second_delivery,
     read_source,
     read_tables,
     second_delivery,
@@ -33,6 +34,7 @@ __all__ = [
     "StateLocation",
     "first_delivery",
     "is_stored",
+    "new_in_second_delivery",
     "new_work_dir",
     "publish_table",
     "publish_view",

@@ -198,3 +198,10 @@ def second_delivery(location: str, as_of: str = SECOND_RUN_AS_OF) -> Delivery:
         orders=("src_orders", "src2_orders"),
         lineitem=("src_lineitem", "src2_lineitem"),
     )
+
+
+def new_in_second_delivery(location: str, as_of: str = SECOND_RUN_AS_OF) -> Delivery:
+    """The next scheduled run's new extracts alone: the full customer extract, and the orders and lines that came."""
+    return Delivery(
+        location=location, as_of=as_of, customer=("src2_customer",), orders=("src2_orders",), lineitem=("src2_lineitem",)
+    )
