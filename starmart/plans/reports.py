@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import year_month
@@ -327,6 +327,35 @@ def executive_sales_dashboard(fact_sales: DataFrame, dim_geography: DataFrame, d
     )
 
 
+def revenue_restatement(before: DataFrame, after: DataFrame, dim_geography: DataFrame) -> DataFrame:
+    """Why net revenue per region and order month differs between two versions of the sales fact.
+
+    Each line of ``after`` is new, or its earlier amount moves from its earlier group and is corrected in the later
+    one. ``after`` must have all lines of ``before``. NULL amounts count as 0.
+    """
+    regions = dim_geography.select("geo_scd_key", "region_name")
+
+    def lines(fact: DataFrame, amount: str, group: str) -> DataFrame:
+        held = fact.select("sales_line_key", "geo_scd_key", "order_date", F.coalesce("net_amount", F.lit(0)).alias(amount))
+        named = held.join(regions, "geo_scd_key", "left")
+        return named.select("sales_line_key", amount, F.struct("region_name", year_month("order_date").alias("year_month")).alias(group))
+
+    both = lines(after, "later", "to").join(lines(before, "earlier", "from"), "sales_line_key", "left")
+    is_new, moved = F.col("from").isNull(), F.col("from") != F.col("to")
+    none, earlier, later = F.lit(0).cast("decimal(38,6)"), F.col("earlier"), F.col("later")
+    names = ["revenue_before", "new_amount", "moved_amount", "corrected_amount", "revenue_after"]
+
+    def booking(group: str, *amounts: Column) -> Column:
+        return F.struct(F.col(group).alias("group"), *[F.coalesce(a, none).cast(DEC).alias(n) for n, a in zip(names, amounts)])
+
+    bookings = F.array(
+        booking("to", none, F.when(is_new, later), F.when(moved, earlier), later - earlier, later),
+        booking("from", earlier, none, F.when(moved, -earlier), none, none),
+    )
+    booked = both.select(F.inline(bookings)).where("group is not null")
+    return booked.groupBy("group").agg(*[F.sum(n).cast(DEC).alias(n) for n in names]).select("group.*", *names)
+
+
 def mart_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each named table, one aggregation per table."""
     parts = [
