@@ -51,6 +51,19 @@ def map_arrow(
     return df.mapInArrow(function, schema)
 
 
+def map_rows(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[list[dict]]], schema: str
+) -> DataFrame:
+    """``map_arrow`` for functions that give their rows as lists of dictionaries."""
+    kinds = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in function(batches):
+            yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+
+    return map_arrow(df, run, schema)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
