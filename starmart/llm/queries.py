@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import codec, languages, line_dedup, near_dedup, packing, quality, token_counts, token_files, toxicity
+from starmart.llm import (
+    codec,
+    languages,
+    line_dedup,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from starmart.sources.storage import new_work_dir
 
 SEQUENCE_TOKENS = 2048
@@ -98,3 +109,20 @@ def identified_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = languages.train_language_model(docs.where(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the rules find, and all spans with the model's."""
+    docs = documents(spark, source_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train_span_model(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        listed(personal_data.all_spans(F.col("base"), F.col("added"))).alias("spans"),
+    )
