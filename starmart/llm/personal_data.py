@@ -217,10 +217,14 @@ def _row(span: Span, score: float) -> dict:
     return {"kind": span[0], "start": span[1], "end": span[2], "score": score}
 
 
+def of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def all_spans(base: Column, added: Column) -> Column:
     """Both lists as one, ordered by kind as listed in RULES, then start."""
     both = F.concat(base, added)
-    return F.flatten(F.array(*[F.array_sort(F.filter(both, lambda s, k=kind: s["kind"] == k)) for kind in KINDS]))
+    return F.flatten(F.array(*[F.array_sort(of_kind(both, kind)) for kind in KINDS]))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -119,7 +119,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.size(personal_data.of_kind(F.col("base"), kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select(
         "doc_id",
         *counts,

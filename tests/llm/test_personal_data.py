@@ -74,6 +74,13 @@ def test_held_out_spans(spark, model):
     assert right.mean() > 0.98
 
 
+def test_spans_are_listed_by_kind(spark):
+    text = "+1 (234) 555-6789 or 10.0.0.1, a@b.org, 10.0.0.2"
+    df = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), None)
+    listed = df.select(F.inline(personal_data.all_spans(F.col("base"), F.col("added")))).collect()
+    assert [text[r.start : r.end] for r in listed] == ["a@b.org", "10.0.0.1", "10.0.0.2", "+1 (234) 555-6789"]
+
+
 def test_redaction(spark):
     text = "é a@b.org or 10.0.0.1!"
     df = find_personal_data(spark.createDataFrame([(1, text), (2, "none"), (3, None)], "doc_id long, text string"), None)
