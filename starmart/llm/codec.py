@@ -65,7 +65,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, max_words: int = TABL
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
         if not encoders:
             encoders.append(WordEncoder(definition, table.value))
-        return {"doc_id": batch.column("doc_id"), "ids": encoders[0].encode(batch.column("text").to_pylist())}
+        return {"doc_id": batch.column("doc_id"), "ids": encoders[0].encode(batch.column("text"))}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", encode, "doc_id long, ids binary")
 

@@ -28,6 +28,7 @@ EPOCHS = 2
 GENERATIONS = 4
 POPULATION = 4
 LOOSE_FILL = 0.97
+MAX_TASKS = 2_000
 
 Bins = list[list[int]]
 
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             (doc_id, start // step, start // 4, ids[start : start + step])
             for doc_id, ids in zip(
                 batch.column("doc_id").to_pylist(),
-                (ids + end for ids in worker_encoder(definition).encode(batch.column("text").to_pylist())),
+                (ids + end for ids in worker_encoder(definition).encode(batch.column("text"))),
             )
             for start in range(0, len(ids), step)
         ]
@@ -113,6 +114,9 @@ def evolve(lengths: list[int], capacity: int, elites: list[Bins], seed: int) ->
     fewest = -(-sum(lengths) // capacity)
     largest_first = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     population = [*elites] or [best_fit(largest_first, lengths, capacity, [])]
+    for bins in population:
+        if len(bins) == fewest:  # no candidate can be better
+            return bins
     while len(population) < POPULATION:
         shaken = sorted(largest_first, key=lambda i: -lengths[i] * chance.uniform(0.9, 1.0))
         population.append(best_fit(shaken, lengths, capacity, []))
@@ -155,6 +159,14 @@ def _epoch(problems: DataFrame, capacity: int, epoch: int) -> DataFrame:
     )
 
 
+def _all_optimal(best: DataFrame, lengths: DataFrame, capacity: int) -> bool:
+    """Whether each problem has a candidate that fills as few bins as its pieces need at least."""
+    bins = best.groupBy("problem").agg((F.min(F.array_max("places")) + 1).alias("bins"))
+    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x)
+    fewest = lengths.select("problem", F.ceil(total / capacity).alias("fewest"))
+    return bins.join(fewest, "problem").where("bins > fewest").isEmpty()
+
+
 def _solve(pieces: DataFrame, problems: int, capacity: int, work: str) -> DataFrame:
     """``pieces`` (``key``, ``length``) with the ``problem`` and ``bin`` that each is in."""
     spark = pieces.sparkSession
@@ -162,12 +174,13 @@ def _solve(pieces: DataFrame, problems: int, capacity: int, work: str) -> DataFr
     gathered = dealt.groupBy("problem").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("pieces"))
     gathered = write_relation(gathered, f"{work}/problems")  # PROBLEM_PIECES a row on average
     lengths = gathered.select("problem", F.expr("transform(pieces, p -> int(p.length))").alias("lengths"))
-    islands = lengths.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))).repartition(
-        "problem", "island"
-    )
+    islands = lengths.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
+    islands = islands.repartition(min(problems * ISLANDS, MAX_TASKS), "problem", "island")
     starts = islands.withColumn("elites", F.expr("cast(array() as array<array<int>>)"))
     for epoch in range(EPOCHS):
         best = write_relation(_epoch(starts, capacity, epoch), f"{work}/epoch{epoch}")
+        if _all_optimal(best, lengths, capacity):
+            break
         moved = best.select("problem", ((F.col("island") + 1) % ISLANDS).alias("island"), "places").union(best)
         arrived = moved.groupBy("problem", "island").agg(F.collect_list("places").alias("elites"))
         starts = islands.join(arrived, ["problem", "island"])

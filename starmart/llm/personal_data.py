@@ -157,8 +157,8 @@ def train_span_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
                     if label is not None
                 ]
 
-    described = map_rows(texts.sample(share, seed=1), describe_all, "features array<double>, label int").limit(sample_spans)
-    sample = described.collect()  # sample_spans rows at most
+    described = map_rows(texts.sample(share, seed=1), describe_all, "features array<double>, label int")
+    sample = described.orderBy(F.rand(1)).limit(sample_spans).collect()  # sample_spans rows at most
     if not sample:
         return None
     rows, labels = np.array([r.features for r in sample]), np.array([r.label for r in sample])

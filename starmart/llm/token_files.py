@@ -81,7 +81,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in small_batches(batches, "text"):
-            encoded = encoder.encode(batch.column("text").to_pylist())
+            encoded = encoder.encode(batch.column("text"))
             held = sum(len(x[2]) for x in waiting)
             for shard, doc_id, ids in zip(batch.column("shard").to_pylist(), batch.column("doc_id").to_pylist(), encoded):
                 waiting.append((shard, doc_id, ids + end))

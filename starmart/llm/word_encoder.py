@@ -14,20 +14,18 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# The library takes these four separators for visible characters, str.split() takes them for white space.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_ASCII_WORD = re.compile("[^ \t\n\x0b\f\r]+")
-
 # Letters that have one lower-case form and no composed one, then marks: two pieces for a tokenizer that splits
 # texts by the pattern below.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
 _LETTERS_OR_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -38,10 +36,6 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def words_of(text: str) -> list[str]:
-    return _ASCII_WORD.findall(text) if _SEPARATORS.search(text) else text.split()
-
-
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; ``table`` holds words known beforehand."""
 
@@ -50,7 +44,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._table = table or {}
-        self._known = dict(self._table)
+        self._known: dict[str, bytes] = {"": b""}
         self._max_words = max_words
         self._parts: dict[str, bytes] | None = {} if _splits_plain_words(json.loads(definition)) else None
         if self._parts is not None:
@@ -79,7 +73,7 @@ class WordEncoder:
         """Keep the ids of words that aren't known yet."""
         known, others = self._known, words
         if self._parts is not None:
-            if len(self._parts) > self._max_words:
+            if len(self._parts) > self._max_words // 2:
                 self._parts.clear()
             others = []
             for word in words:
@@ -94,17 +88,39 @@ class WordEncoder:
             part = others[start : start + 1_000]
             known.update(zip(part, self.encode_words(part)))
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
-        split = [words_of(text) if text else [] for text in texts]
-        wanted = set().union(*split)
-        missing = list(wanted.difference(self._known))
-        if len(self._known) + len(missing) > max(self._max_words, len(wanted)):
-            self._known = dict(self._table)
-            missing = list(wanted.difference(self._known))
+    def encode(self, texts: pa.Array | Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none.
+
+        Arrow splits the texts and numbers their distinct words, so Python sees each of these once.
+        """
+        column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(column)
+        coded = split.flatten().dictionary_encode()
+        ids = self._lookup(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        words = coded.indices.to_numpy()
+        ends = np.cumsum(lengths[words])
+        # Each place of the result takes the id that lies as far behind its word's first id as the place does.
+        shifts = (np.cumsum(lengths) - lengths)[words] - ends + lengths[words]
+        held = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shifts, lengths[words])].tobytes()
+        word_ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False))
+        bounds = (4 * np.concatenate([[0], ends])[np.concatenate([[0], word_ends]).astype(np.int64)]).astype(np.int64).tolist()
+        return [held[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; learns those that aren't known yet."""
+        found = list(map(self._known.get, words))
+        if self._table:
+            found = [self._table.get(word) if ids is None else ids for word, ids in zip(words, found)]
+        missing = [word for word, ids in zip(words, found) if ids is None]
+        if not missing:
+            return found
+        if len(self._known) + len(missing) > self._max_words:
+            self._known = {"": b""}
         self._learn(missing)
-        known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        learnt = self._known.__getitem__
+        return [learnt(word) if ids is None else ids for word, ids in zip(words, found)]
 
 
 def _splits_plain_words(definition: dict) -> bool:
