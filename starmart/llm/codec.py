@@ -18,7 +18,9 @@ from starmart.llm.arrow import map_batches
 from starmart.llm.word_encoder import WordEncoder, read_tokenizer
 from starmart.sources.storage import new_work_dir, write_relation
 
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
+# Rarer words whose ids a task keeps at most; it then forgets them and goes on.
+TASK_WORDS = 100_000
 
 
 def word_table(docs: DataFrame, tokenizer_path: str, max_words: int = TABLE_WORDS) -> DataFrame:
@@ -64,7 +66,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, max_words: int = TABL
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
         if not encoders:
-            encoders.append(WordEncoder(definition, table.value))
+            encoders.append(WordEncoder(definition, table.value, TASK_WORDS))
         return {"doc_id": batch.column("doc_id"), "ids": encoders[0].encode(batch.column("text"))}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", encode, "doc_id long, ids binary")
