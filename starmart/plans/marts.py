@@ -61,7 +61,7 @@ def dim_date(spark: SparkSession, as_of: str, start: str = CALENDAR_START) -> Da
 def customer_version_keys(customer_hist: DataFrame, geography_hist: DataFrame) -> DataFrame:
     """Per customer: key of its open version and of the open geography version of that version.
 
-    Geography is bounded by the number of nations and is broadcast behind a row-count check.
+    Geography is bounded by the number of nations, so Spark measures it as small and broadcasts it.
     """
     customers = dim_customer(current_versions(customer_hist)).select(
         "customer_id", "customer_scd_key", "nation_id", "region_id"

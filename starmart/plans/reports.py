@@ -21,8 +21,8 @@ DEC = "decimal(38,6)"
 def _with_geography(fact: DataFrame, dim_geography: DataFrame, cols=("region_name",)) -> DataFrame:
     """Facts joined to their geography version; NULL or unmatched keys are left out.
 
-    The geography dimension is bounded by the number of nations (times their versions) and is
-    broadcast behind a row-count check.
+    The geography dimension is bounded by the number of nations (times their versions), so Spark
+    measures it as small and broadcasts it.
     """
     geo = dim_geography.select("geo_scd_key", *cols)
     return fact.join(geo, "geo_scd_key", "inner")
