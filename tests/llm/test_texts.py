@@ -46,18 +46,26 @@ def test_repeated_passages_agree_with_brute_force(spark):
     for _ in range(60):
         parts = [pool[at : at + chance.randint(5, 30)] for at in chance.choices(range(370), k=5)]
         texts.append(" ".join(word for part in parts for word in part))
-    seen, expected = set(), []
-    for text in texts:
+    texts += ["ha " * 40 + "end", "one two three " * 20 + "four"]
+    first, expected = {}, []
+    for i, text in enumerate(texts):
         held, gone = text.split(" "), set()
         for at in range(len(held) - 11):
-            window = tuple(held[at : at + 12])
-            gone.update(range(at, at + 12) if window in seen else ())
-            seen.add(window)
+            text_of_first, place = first.setdefault(tuple(held[at : at + 12]), (i, at))
+            gone.update(range(at, at + 12) if text_of_first < i or at >= place + 12 else ())
         expected.append([word for i, word in enumerate(held) if i not in gone])
     found = line_dedup.remove_repeated_lines(_frame(spark, texts), 12).orderBy("doc_id").collect()
     assert [r.text.split() for r in found] == expected
 
 
+def test_first_copy_and_clashing_columns_stay(spark):
+    names = ["id", "text_hash", "passages", "cut", "doc"]
+    docs = _frame(spark, ["ha " * 100, "| " * 240, _sentence(5, 60), _sentence(5, 60)]).withColumns({n: F.lit(n) for n in names})
+    found = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [len(r.text.split()) for r in found] == [50, 50, 60, 0]
+    assert all([r[n] for n in names] == names for r in found)
+
+
 def test_near_duplicates_share_a_group(spark):
     base = _sentence(3, 200)
     texts = [base, base + " more", base, _sentence(4, 200), None, "", "one two", "one two"]
