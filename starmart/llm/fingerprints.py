@@ -77,7 +77,7 @@ def as_text(table: Column, n: Column) -> Column:
 def subtract(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda a, b: F.struct(
         (a["n"] - b["n"]).alias("n"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"),
-        a["checks"].bitwiseXOR(b["checks"]).alias("checks")))
+        a["checks"].bitwiseXOR(b["checks"]).alias("checks")))
 
 
 def peel(difference: Column, seed: Column) -> Column:
@@ -96,7 +96,7 @@ def peel(difference: Column, seed: Column) -> Column:
                 )).alias("cells"),
                 F.concat(held["found"], F.transform(entries, lambda e: F.struct(e["n"].alias("n"), e["digest"].alias("digest")))).alias("found"),
             )),
-        )
+        )
 
     start = F.struct(
         difference.cast(f"array<{_CELL}>").alias("cells"),
@@ -127,7 +127,7 @@ def differences(pairs: DataFrame) -> DataFrame:
             ).groupBy("key", F.pmod(F.xxhash64("d.digest", F.lit(-attempt)), "tables").alias("table")).agg(
                 F.collect_list(F.when(F.col("d.side") == 1, F.col("d.digest"))).alias("left"),
                 F.collect_list(F.when(F.col("d.side") == -1, F.col("d.digest"))).alias("right"),
-            )
+            )
             tables = subtract(cells(F.col("left"), seed), cells(F.col("right"), seed))
         else:
             dealt, tables = pairs, subtract(F.col("left_cells"), F.col("right_cells"))
@@ -174,24 +174,24 @@ def compare_versions(texts: DataFrame) -> DataFrame:
     digests = texts.select(
         *others, "next_id", F.monotonically_increasing_id().alias("version_key"),
         piece_digests(F.col("text")).alias("own"), piece_digests(F.col("edited_text")).alias("edited"),
-    )
+    )
     stored = write_relation(digests, f"{work}/digests").repartition("version_key")
     tables = {"own_cells": cells(F.col("own"), F.lit(0)), "edited_cells": cells(F.col("edited"), F.lit(0))}
     stored = write_relation(stored.withColumns(tables), f"{work}/tables")
     versions = stored.select(
         (2 * F.col("version_key")).alias("key"), F.col("own").alias("left"), F.col("edited").alias("right"),
         F.col("own_cells").alias("left_cells"), F.col("edited_cells").alias("right_cells"),
-    )
+    )
     next_ones = stored.select(F.col("doc_id").alias("next_id"), F.col("own").alias("right"), F.col("own_cells").alias("right_cells"))
     neighbours = stored.join(next_ones.dropDuplicates(["next_id"]), "next_id").select(
         (2 * F.col("version_key") + 1).alias("key"), F.col("own").alias("left"), "right", F.col("own_cells").alias("left_cells"), "right_cells"
-    )
+    )
     alike = differences(write_relation(versions.union(neighbours), f"{work}/pairs")).groupBy(
         F.expr("key div 2").alias("version_key")
     ).agg(
         F.max(F.when(F.col("key") % 2 == 0, F.col("likeness"))).alias("near_edited"),
         F.max(F.when(F.col("key") % 2 == 1, F.col("likeness"))).alias("near_next"),
-    )
+    )
     return stored.join(alike, "version_key").select(
         *others,
         as_text(F.col("own_cells"), F.size("own")).alias("fingerprint"),

@@ -137,7 +137,7 @@ def candidates(bags: DataFrame) -> DataFrame:
     salts = [F.xxhash64("band", F.lit(i)) for i in range(LEADERS)]
     elected = members.groupBy("band", "hash").agg(
         F.count(F.lit(1)).alias("n"), *[F.min(F.col("bag").bitwiseXOR(salt)).alias(f"leader{i}") for i, salt in enumerate(salts)]
-    )
+    )
     leaders = F.array_distinct(F.array(*[F.col(f"leader{i}").bitwiseXOR(salt) for i, salt in enumerate(salts)]))
     elected = elected.where("n > 1").select("band", "hash", "n", leaders.alias("leaders"))
     met = members.join(elected, ["band", "hash"]).select(F.col("bag").alias("member"), "n", F.explode("leaders").alias("leader"))

@@ -143,7 +143,7 @@ def proven_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str) -> DataFr
         F.struct(F.lit(name).alias("rule"), F.lit(i).alias("step"), F.lit(cutoff).alias("cutoff"), (F.expr(ratio) > cutoff).alias("hit"))
         for name, (ratio, cutoffs) in RULES.items()
         for i, cutoff in enumerate(cutoffs)
-    ])
+    ])
     good, bad = F.col("quality") == 1, F.col("quality") == 0
     tried = (
         known.select(F.col(stratum).alias("stratum"), "quality", F.explode(tests).alias("t"))
@@ -162,7 +162,7 @@ def proven_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str) -> DataFr
         "proven",
         F.when(F.col("lost") < share * F.col("n_good"), _at_most(F.col("lost"), F.col("n_good"), share) <= F.col("level"))
         .otherwise(False),
-    )
+    )
     standing = tested.withColumn("stands", F.every("proven").over(in_order)).where("stands")
     worth = F.col("caught") - LOSS_WEIGHT * F.col("lost")
     best = standing.withColumn("worth", worth).where("worth > 0").groupBy("stratum", "rule")
@@ -181,15 +181,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     counts = write_relation(text_counts(numbered).drop("text"), f"{new_work_dir(spark, 'quality')}/counts")
     cutoffs = proven_cutoffs(counts, labels, "stratum").groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
-    )
+    )
     judged = counts.alias("c").join(cutoffs.alias("k"), F.col("c.stratum").eqNullSafe(F.col("k.stratum")), "left")
     failed = F.array_compact(F.array(*[
         F.when(F.expr(ratio) > F.col("k.cutoffs")[name], F.lit(name)) for name, (ratio, _) in RULES.items()
-    ]))
+    ]))
     return (
         judged.select("c.*", F.when(F.col("n_words") > 0, failed).otherwise(F.array().cast("array<string>")).alias("failed_rules"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-    )
+    )
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

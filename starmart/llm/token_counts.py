@@ -118,6 +118,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     missing = texts.join(wanted, "row").select("text_digest", "text")
     map_batches(missing, "text", count, _CACHE).write.mode("append").parquet(cache_path)
     sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_digest"))
+                        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_digest"))
     counts = stored().groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
     return sizes.join(counts, "text_digest").select("doc_id", "n_bytes", "n_tokens")

@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 "shard": waiting[0][0], "block": next(blocks), "shard_offset": offset, "n_ids": len(ids), "bits": bits,
                 "doc_ids": [x[1] for x in waiting], "lengths": [len(x[2]) // 4 for x in waiting],
                 "ids": pack_bits(ids, bits),
-            }
+            }
             offset += len(ids)
             waiting.clear()
             return pa.RecordBatch.from_pylist([row], schema=schema)

@@ -37,7 +37,7 @@ def standing_out(texts: DataFrame, most: int = FEATURES) -> list[str]:
         return []
     found = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")
-    )
+    )
     share = (F.col("a") + F.col("b")) / (totals.toxic + totals.clean)
     spread = F.sqrt(share * (1 - share) * (1 / totals.toxic + 1 / totals.clean)) + 1e-9
     z = (F.col("a") / totals.toxic - F.col("b") / totals.clean) / spread
