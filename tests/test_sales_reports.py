@@ -72,7 +72,7 @@ def test_dashboard_counts_no_order_twice(spark, sf0001):
     # Lines of one order point to different customers and versions.
     mixed = runs.fact_sales_1.withColumns({
         "geo_scd_key": F.when(odd, F.col("geo_scd_key")), "customer_id": F.when(odd, F.col("customer_id")).otherwise(1),
-    })
+    })
     found = [tuple(r) for r in executive_sales_dashboard(mixed, runs.dim_geography_1, runs.dim_customer_1).collect()]
     assert sorted(found, key=repr) == sorted(_dashboard(mixed.collect(), *_names(spark, runs)), key=repr)
 
