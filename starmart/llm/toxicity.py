@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import map_batches
+from starmart.sources.storage import new_work_dir, write_relation
 
 GRADES = 4
 FEATURES = 2_000
 PREFIXES = (4, 5, 6)
 KEPT_WORDS = 500_000
 MIN_TOXIC_TEXTS = 5
-# The words are chosen from all labelled texts; weights are fitted to so many of them at most.
+# Words are chosen from, and weights fitted to, so many labelled texts at most.
 FITTED_TEXTS = 20_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SCORES = "doc_id long, grade int, expected_severity double, toxic_probability double, toxic boolean"
@@ -101,31 +102,40 @@ class FeatureCounter(dict):
         return len(hits), Counter(i for x in hits for i in x)
 
 
-def grade_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def grade_toxicity(
+    docs: DataFrame, labels: DataFrame, fitted_texts: int = FITTED_TEXTS, most_features: int = FEATURES
+) -> DataFrame:
     """``doc_id``, ``grade`` (most likely), ``expected_severity`` (0 to 3), ``toxic_probability`` and ``toxic`` of each row.
 
+    The model learns from ``fitted_texts`` labelled texts at most, picked by a hash of their ids, and keeps the
+    ``most_features`` words that stand out most in the toxic ones; every text is graded.
     ``labels``: ``doc_id`` and ``toxic`` (0 or 1); null labels don't count. Null and empty texts have no words and so the
     least severity. Without labels of both kinds every text has severity 0. Repeated rows stay repeated. Other columns
     are ignored.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    features = standing_out(labelled.select("toxic", text_features(F.col("text")).alias("features")))
+    sample = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(fitted_texts)
+    sample = write_relation(sample, f"{new_work_dir(docs.sparkSession, 'toxicity')}/sample")
+    # The sample has a bounded number of ids, so they go to the texts and no text moves.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    features = standing_out(labelled.select("toxic", text_features(F.col("text")).alias("features")), most_features)
     weights, thresholds = np.zeros(len(features)), np.full(GRADES - 1, np.inf)
     if features:
         counter = FeatureCounter(features)
 
         def count(batch: pa.RecordBatch) -> dict[str, object]:
             found = [counter.count(text) for text in batch.column("text").to_pylist()]
-            return {"toxic": batch.column("toxic"), "n": [n for n, _ in found], "counts": [list(c.items()) for _, c in found]}
+            counts = [[{"feature": i, "times": c[i]} for i in sorted(c)] for _, c in found]
+            return {"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "n": [n for n, _ in found], "counts": counts}
 
-        sample = labelled.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(FITTED_TEXTS).select("doc_id")
-        chosen = labelled.join(sample, "doc_id").orderBy("doc_id")
-        rows = map_batches(chosen, "text", count, "toxic boolean, n int, counts map<int, int>").collect()
+        chosen = labelled.withColumn("doc_id", F.col("doc_id").cast("long"))
+        counted = map_batches(chosen, "text", count, "doc_id long, toxic boolean, n int, counts array<struct<feature: int, times: int>>")
+        # One text of each id, so that no more rows than the sample's come here.
+        rows = [r.row for r in counted.groupBy("doc_id").agg(F.min(F.struct("toxic", "n", "counts")).alias("row")).orderBy("doc_id").collect()]
         sizes = [row.n for row in rows if row.toxic]
         cuts = np.quantile(sizes, [1 / 3, 2 / 3]) if sizes else [0, 0]
         grades = [1 + int(np.searchsorted(cuts, row.n)) if row.toxic else 0 for row in rows]
-        weights, thresholds = fit([(grade, row.counts) for grade, row in zip(grades, rows)], len(features))
+        weights, thresholds = fit([(grade, dict(row.counts)) for grade, row in zip(grades, rows)], len(features))
     counters: list[FeatureCounter] = []  # one for each copy of the function below, that is for each task
 
     def score(batch: pa.RecordBatch) -> dict[str, object]:
