@@ -16,6 +16,7 @@ from starmart.sources.catalogue import Catalogue
 from starmart.sources.storage import (
     Part,
     StateLocation,
+    discard_work_dir,
     is_stored,
     new_work_dir,
     publish_table,
@@ -32,6 +33,7 @@ __all__ = [
     "Delivery",
     "Part",
     "StateLocation",
+    "discard_work_dir",
     "first_delivery",
     "is_stored",
     "new_in_second_delivery",

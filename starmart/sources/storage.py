@@ -3,7 +3,7 @@
 State is plain Parquet. A run never writes into the state it reads: it writes every relation of the
 new state under a fresh location and writes a commit marker last. A reader only accepts a location
 whose marker exists, so a run that stops part-way leaves the previous state intact and its partial
-output is simply never referenced. Nothing is deleted.
+output is simply never referenced. Only ``discard_work_dir`` deletes, and only what this process made.
 
 A state may keep a relation in parts, such as the months of a fact, and may refer to parts that an earlier
 state wrote. So a run rewrites only what it changes, and each state still reads as a whole.
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_state_committed"
+_made: set[str] = set()  # the working folders that this process has named
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,7 +42,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A location under the shared root that no earlier call has used."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete the unfinished output of a run in a location from ``new_work_dir``.
+
+    A location that this process didn't name itself is refused, and so is a committed state.
+    """
+    if path not in _made:
+        raise ValueError(f"{path} wasn't made here")
+    if StateLocation(path).is_committed(spark):
+        raise ValueError(f"the state at {path} is complete")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 def write_relation(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -121,11 +138,16 @@ class StateLocation:
         parts.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{PARTS}")
         marker = summary.withColumn("committed", F.lit(True))
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{COMMIT_MARKER}")
-        return spark.read.parquet(f"{self.path}/{COMMIT_MARKER}").drop("committed")
+        return self.summary(spark)
 
     def is_committed(self, spark: SparkSession) -> bool:
         return is_stored(spark, f"{self.path}/{COMMIT_MARKER}")
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The relations of a committed state with their row counts."""
+        return spark.read.parquet(f"{self.path}/{COMMIT_MARKER}").drop("committed")
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a relation can be read at ``path``; other errors than its absence are raised."""
     try:

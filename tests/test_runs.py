@@ -1,10 +1,21 @@
 """Whole runs: stored state, the second run, restart after a stop, and the streaming loads."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import checks, runs, streams, warehouse
 from starmart.plans.build import WarehouseRun
-from starmart.sources import StateLocation, first_delivery, new_work_dir, read_source, second_delivery
+from starmart.sources import (
+    StateLocation,
+    discard_work_dir,
+    first_delivery,
+    new_work_dir,
+    read_source,
+    second_delivery,
+    shared_root,
+)
 from starmart.streaming import StreamingCustomerHistory, streaming_revenue_by_region
 
 
@@ -37,10 +48,27 @@ def test_build_then_incremental_matches_relation_jobs(spark, sf0001):
     assert report.count() == 63
 
 
-def test_stopped_run_leaves_previous_state_and_restart_matches(spark, sf0001):
-    restarted = _counts(runs.warehouse_restart(spark, sf0001, stop_after="customer_history"))
-    uninterrupted = _counts(runs.warehouse_incremental_run(spark, sf0001))
-    assert restarted == uninterrupted
+def test_restarted_run_stores_the_same_relations(spark, sf0001):
+    first, whole, restarted = (new_work_dir(spark, "test-state") for _ in range(3))
+    WarehouseRun(spark, first_delivery(sf0001), first).run()
+    expected = _counts(WarehouseRun(spark, second_delivery(sf0001), whole, previous=first).run())
+    before = {path.name for path in Path(shared_root(spark).removeprefix("file:")).iterdir()}
+    assert _counts(runs.restart_next_run(spark, sf0001, first, restarted, "customer_history")) == expected
+    added = {path.name for path in Path(shared_root(spark).removeprefix("file:")).iterdir()} - before
+    assert {name for name in added if name.startswith("state-")} == set()
+    for name in expected:
+        a, b = (StateLocation(path).read(spark, name) for path in (whole, restarted))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
+def test_only_own_unfinished_folders_are_discarded(spark, tmp_path):
+    with pytest.raises(ValueError, match="wasn't made here"):
+        discard_work_dir(spark, str(tmp_path))
+    out = new_work_dir(spark, "test-state")
+    StateLocation(out).commit(spark, spark.createDataFrame([("a", 1)], "relation string, row_count long"))
+    with pytest.raises(ValueError, match="is complete"):
+        discard_work_dir(spark, out)
+    assert tmp_path.exists() and StateLocation(out).is_committed(spark)
 
 
 def test_uncommitted_state_is_not_readable(spark, sf0001):
