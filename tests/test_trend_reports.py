@@ -9,6 +9,7 @@ import pytest
 
 from starmart.jobs import checks, reports, warehouse
 from starmart.jobs.context import TwoRuns
+from starmart.plans.audits import customer_version_diff
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -104,3 +105,23 @@ def test_moves_between_segments(spark, folder):
             expected[before[customer], after[customer]] += 1
     found = checks.segment_migration_matrix(spark, folder).collect()
     assert {(r.from_segment, r.to_segment): r.customers for r in found} == expected
+
+
+def test_changed_attributes_of_versions(spark):
+    # Made-up customers: one with three versions out of order, one that only gets a later time, one with one version.
+    rows = [
+        (1, "2021-01-01", "ANN", "A", "1", 3, 20, None),
+        (1, "2020-01-01", "ANN", "A", "1", None, 10, "BUILDING"),
+        (1, "2022-01-01", "ANN", "B", "1", 3, 20, None),
+        (2, "2020-01-01", None, "C", "2", 4, None, "BUILDING"),
+        (2, "2021-01-01", None, "C", "2", 4, None, "BUILDING"),
+        (3, "2020-01-01", "BO", "D", "3", 5, 7, "BUILDING"),
+    ]
+    names = "customer_id long, valid_from string, customer_name string, customer_address string, customer_phone string, nation_id long, account_balance int, market_segment string"
+    found = customer_version_diff(spark.createDataFrame(rows, names)).collect()
+    assert len(found) == 4 and {tuple(r) for r in found} == {
+        (1, "2021-01-01", "nation_id", None, "3"),
+        (1, "2021-01-01", "account_balance", "10", "20"),
+        (1, "2021-01-01", "market_segment", "BUILDING", None),
+        (1, "2022-01-01", "customer_address", "A", "B"),
+    }
