@@ -9,9 +9,13 @@ with digests dealt over more tables.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.arrow import map_batches
 from starmart.llm.columns import let
 from starmart.sources.storage import new_work_dir, write_relation
 
@@ -40,6 +44,11 @@ def _entry(digest: Column, n: Column, seed: Column) -> Column:
     return F.struct(n.alias("n"), digest.alias("digest"), _check(digest).alias("checks"), places.alias("places"))
 
 
+def _lies_in(entry: Column, cell: Column) -> Column:
+    """Whether a digest is added to a cell: each row of cells holds it in one place."""
+    return entry["places"][F.shiftright(cell, ROW_CELLS.bit_length() - 1)] == cell
+
+
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit("check"))
 
@@ -60,7 +69,7 @@ def cells(digests: Column, seed: Column) -> Column:
         lambda entries: F.transform(
             F.sequence(F.lit(0), F.lit(ROWS * ROW_CELLS - 1)),
             lambda j: F.aggregate(
-                F.filter(entries, lambda e: F.array_contains(e["places"], j)), empty, lambda cell, e: _add(cell, e, 1)
+                F.filter(entries, lambda e: _lies_in(e, j)), empty, lambda cell, e: _add(cell, e, 1)
             ),
         ),
     )
@@ -92,7 +101,7 @@ def peel(difference: Column, seed: Column) -> Column:
             bare,
             lambda entries: F.when(F.size(entries) == 0, held).otherwise(F.struct(
                 F.transform(held["cells"], lambda cell, j: F.aggregate(
-                    F.filter(entries, lambda e: F.array_contains(e["places"], j)), cell, lambda c, e: _add(c, e, -1)
+                    F.filter(entries, lambda e: _lies_in(e, j)), cell, lambda c, e: _add(c, e, -1)
                 )).alias("cells"),
                 F.concat(held["found"], F.transform(entries, lambda e: F.struct(e["n"].alias("n"), e["digest"].alias("digest")))).alias("found"),
             )),
@@ -105,97 +114,151 @@ def peel(difference: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELS)), start, step)
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """``key``, the numbers of digests that only ``left`` and only ``right`` has, and the pair's ``likeness``.
+def _mixed(digests: np.ndarray, seed: int) -> np.ndarray:
+    """Well mixed 64-bit numbers for digests; other ones for each seed."""
+    x = digests ^ np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
 
-    ``pairs``: a unique ``key``, two arrays of distinct digests and their tables, ``left_cells`` and ``right_cells``, which
-    are tried first. The likeness is the share of all digests that both
-    have; it is 1 for two empty texts. Pairs are tried until their difference is recovered whole.
-    """
-    spark = pairs.sparkSession
-    work = new_work_dir(spark, "differences")
-    waiting = pairs.select("key", "left", "right", F.lit(1).alias("tables"))
-    done, attempt = [], 0
+
+def _try_tables(
+    digests: np.ndarray, signs: np.ndarray, pairs: np.ndarray, tables: np.ndarray, attempt: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal each pair's digests over its number of ``tables`` and peel them: whether all came out, and both counts."""
+    first = np.cumsum(tables) - tables
+    pair_of = np.repeat(np.arange(len(tables)), tables)
+    size = ROWS * ROW_CELLS
+
+    def places(digest: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
+        h = _mixed(digest, 3 * attempt)
+        return [table * size + r * ROW_CELLS + (h >> np.uint64(8 * r)).astype(np.int64) % ROW_CELLS for r in range(ROWS)]
+
+    def check(digest: np.ndarray) -> np.ndarray:
+        return _mixed(digest, 3 * attempt + 1)
+
+    n = np.zeros(len(pair_of) * size, np.int64)
+    held, checks = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
+
+    def add(digest: np.ndarray, sign: np.ndarray, cells_of: list[np.ndarray]) -> None:
+        for cell in cells_of:
+            np.add.at(n, cell, sign)
+            np.bitwise_xor.at(held, cell, digest)
+            np.bitwise_xor.at(checks, cell, check(digest))
+
+    dealt = first[pairs] + (_mixed(digests, 3 * attempt + 2) % tables[pairs].astype(np.uint64)).astype(np.int64)
+    add(digests, signs, places(digests, dealt))
+    only_left, only_right = np.zeros(len(tables), np.int64), np.zeros(len(tables), np.int64)
     while True:
-        seed = F.lit(attempt)
-        if attempt:
-            dealt = waiting.select(
-                "key", "tables", F.explode(F.concat(
-                    F.transform("left", lambda d: F.struct(F.lit(1).alias("side"), d.alias("digest"))),
-                    F.transform("right", lambda d: F.struct(F.lit(-1).alias("side"), d.alias("digest"))),
-                )).alias("d"),
-            ).groupBy("key", F.pmod(F.xxhash64("d.digest", F.lit(-attempt)), "tables").alias("table")).agg(
-                F.collect_list(F.when(F.col("d.side") == 1, F.col("d.digest"))).alias("left"),
-                F.collect_list(F.when(F.col("d.side") == -1, F.col("d.digest"))).alias("right"),
-            )
-            tables = subtract(cells(F.col("left"), seed), cells(F.col("right"), seed))
-        else:
-            dealt, tables = pairs, subtract(F.col("left_cells"), F.col("right_cells"))
-        found = peel(tables, seed)
-        peeled = dealt.select("key", found.alias("p")).select(
-            "key",
-            F.forall("p.cells", lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["checks"] == 0)).alias("whole"),
-            F.size(F.filter("p.found", lambda x: x["n"] == 1)).alias("only_left"),
-            F.size(F.filter("p.found", lambda x: x["n"] == -1)).alias("only_right"),
-        )
-        if attempt:
-            peeled = peeled.groupBy("key").agg(
-                F.every("whole").alias("whole"), F.sum("only_left").alias("only_left"), F.sum("only_right").alias("only_right")
-            )
-        tried = write_relation(peeled, f"{work}/attempt{attempt}")
-        done.append(tried.where("whole").select("key", F.col("only_left").cast("long"), F.col("only_right").cast("long")))
-        if tried.where("not whole").isEmpty():
+        single = (np.abs(n) == 1) & (checks == check(held))
+        cell = np.flatnonzero(single)
+        cells_of = places(held[cell], cell // size)
+        new = np.ones(len(cell), bool)  # a digest may stand alone in several cells: its first one counts
+        for r in range(ROWS):
+            earlier = cells_of[r]
+            new &= ~((earlier < cell) & single[earlier] & (held[earlier] == held[cell]))
+        cell, cells_of = cell[new], [c[new] for c in cells_of]
+        if not len(cell):
             break
-        enough = F.greatest(F.col("tables") * 2, F.ceil((F.size("left") + F.size("right")) / TABLE_DIGESTS).cast("int"))
-        waiting = waiting.join(tried.where("not whole").select("key"), "key").withColumn("tables", enough)
-        waiting = write_relation(waiting, f"{work}/waiting{attempt}")
-        attempt += 1
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    both = F.col("n_left") - F.col("only_left")
-    union = F.col("n_left") + F.col("only_right")
-    sizes = pairs.select("key", F.size("left").alias("n_left"))
-    return sizes.join(found, "key").select(
-        "key", "only_left", "only_right", F.when(union == 0, 1.0).otherwise(both / union).alias("likeness")
+        digest, sign, pair = held[cell], n[cell], pair_of[cell // size]
+        only_left += np.bincount(pair[sign == 1], minlength=len(tables))
+        only_right += np.bincount(pair[sign == -1], minlength=len(tables))
+        add(digest, -sign, cells_of)
+    full = np.flatnonzero((n != 0) | (held != 0) | (checks != 0))
+    whole = np.bincount(pair_of[full // size], minlength=len(tables)) == 0
+    return whole, only_left, only_right
+
+
+def recover(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many digests only the left and only the right one of each pair has; more tables until all are recovered."""
+    sides = []
+    for side, sign in ((left, 1), (right, -1)):
+        lengths = pc.fill_null(pc.list_value_length(side), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        digests = side.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        sides.append((digests, np.full(len(digests), sign), np.repeat(np.arange(len(side)), lengths)))
+    digests, signs, pairs = (np.concatenate(x) for x in zip(*sides))
+    only_left, only_right = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
+    waiting, tables, attempt = np.arange(len(left)), np.ones(len(left), np.int64), 1
+    while len(waiting):
+        held = np.bincount(pairs, minlength=len(waiting))
+        tables = np.maximum(2 * tables, -(-held // TABLE_DIGESTS))
+        whole, lefts, rights = _try_tables(digests, signs, pairs, tables, attempt)
+        only_left[waiting[whole]], only_right[waiting[whole]] = lefts[whole], rights[whole]
+        left_over = ~whole[pairs]
+        digests, signs = digests[left_over], signs[left_over]
+        pairs = (np.cumsum(~whole) - 1)[pairs[left_over]]
+        waiting, tables, attempt = waiting[~whole], tables[~whole], attempt + 1
+    return only_left, only_right
+
+
+def _first_try(left_cells: Column, right_cells: Column) -> Column:
+    """What the fingerprints alone tell of two versions: the numbers of digests that one side has, null if too many."""
+    return let(
+        peel(subtract(left_cells, right_cells), F.lit(0)),
+        lambda p: F.when(
+            F.forall(p["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["checks"] == 0)),
+            F.struct(
+                F.size(F.filter(p["found"], lambda x: x["n"] == 1)).alias("only_left"),
+                F.size(F.filter(p["found"], lambda x: x["n"] == -1)).alias("only_right"),
+            ),
+        ),
     )
 
 
+def _likeness(own: pa.Array, other: pa.Array, tried: pa.Array) -> pa.Array:
+    """The share of all digests that both have, 1 for two empty texts; null where there is no other text."""
+    there = other.is_valid().to_numpy(zero_copy_only=False)
+    only_left, only_right = (
+        pc.fill_null(pc.struct_field(tried, i), 0).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1)
+    )
+    again = np.flatnonzero(there & tried.is_null().to_numpy(zero_copy_only=False))
+    only_left[again], only_right[again] = recover(own.take(pa.array(again)), other.take(pa.array(again)))
+    held = pc.list_value_length(own).to_numpy(zero_copy_only=False).astype(np.int64)
+    union = held + only_right
+    share = np.where(union == 0, 1.0, (held - only_left) / np.maximum(union, 1))
+    return pa.array(share, mask=~there)
+
+
 def compare_versions(texts: DataFrame) -> DataFrame:
     """Fingerprints of two versions of each document and how alike they, and it and its neighbour, are.
 
     ``texts``: ``doc_id``, ``text``, ``edited_text`` and ``next_id``, the neighbour's id. Null counts as empty; a neighbour
     that isn't there leaves ``near_next`` null, and of rows that share its id one counts. Repeated rows stay repeated.
     Adds ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next`` (0 to 1) to the columns besides the
-    texts. Digests and tables are stored once in the session's shared folder.
+    texts. Digests are stored once in the session's shared folder. A pair whose fingerprints differ too much is
+    tried again with more tables where it stands, so nothing but the digests is moved.
     """
     work = new_work_dir(texts.sparkSession, "fingerprints")
     others = [name for name in texts.columns if name not in ("text", "edited_text", "next_id")]
     digests = texts.select(
-        *others, "next_id", F.monotonically_increasing_id().alias("version_key"),
-        piece_digests(F.col("text")).alias("own"), piece_digests(F.col("edited_text")).alias("edited"),
-    )
-    stored = write_relation(digests, f"{work}/digests").repartition("version_key")
-    tables = {"own_cells": cells(F.col("own"), F.lit(0)), "edited_cells": cells(F.col("edited"), F.lit(0))}
-    stored = write_relation(stored.withColumns(tables), f"{work}/tables")
-    versions = stored.select(
-        (2 * F.col("version_key")).alias("key"), F.col("own").alias("left"), F.col("edited").alias("right"),
-        F.col("own_cells").alias("left_cells"), F.col("edited_cells").alias("right_cells"),
+        *others, "next_id", piece_digests(F.col("text")).alias("own"), piece_digests(F.col("edited_text")).alias("edited")
     )
-    next_ones = stored.select(F.col("doc_id").alias("next_id"), F.col("own").alias("right"), F.col("own_cells").alias("right_cells"))
-    neighbours = stored.join(next_ones.dropDuplicates(["next_id"]), "next_id").select(
-        (2 * F.col("version_key") + 1).alias("key"), F.col("own").alias("left"), "right", F.col("own_cells").alias("left_cells"), "right_cells"
-    )
-    alike = differences(write_relation(versions.union(neighbours), f"{work}/pairs")).groupBy(
-        F.expr("key div 2").alias("version_key")
-    ).agg(
-        F.max(F.when(F.col("key") % 2 == 0, F.col("likeness"))).alias("near_edited"),
-        F.max(F.when(F.col("key") % 2 == 1, F.col("likeness"))).alias("near_next"),
-    )
-    return stored.join(alike, "version_key").select(
-        *others,
-        as_text(F.col("own_cells"), F.size("own")).alias("fingerprint"),
-        as_text(F.col("edited_cells"), F.size("edited")).alias("edited_fingerprint"),
-        "near_edited",
-        "near_next",
+    stored = write_relation(digests, f"{work}/digests")
+    next_ones = stored.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next")).dropDuplicates(["next_id"])
+
+    def results(own: Column, edited: Column, following: Column) -> Column:
+        return F.struct(
+            as_text(own, F.size("own")).alias("fingerprint"),
+            as_text(edited, F.size("edited")).alias("edited_fingerprint"),
+            _first_try(own, edited).alias("tried_edited"),
+            F.when(F.col("next").isNotNull(), _first_try(own, following)).alias("tried_next"),
+        )
+
+    seed = F.lit(0)
+    compared = let(cells(F.col("own"), seed), lambda own: let(cells(F.col("edited"), seed), lambda edited: let(
+        cells(F.coalesce("next", F.array().cast("array<bigint>")), seed), lambda following: results(own, edited, following))))
+    pairs = stored.join(next_ones, "next_id", "left").select(*others, "own", "edited", "next", compared.alias("compared"))
+
+    def compare(batch: pa.RecordBatch) -> dict[str, object]:
+        own, tried = batch.column("own"), batch.column("compared")
+        return {name: batch.column(name) for name in others} | {
+            "fingerprint": pc.struct_field(tried, "fingerprint"),
+            "edited_fingerprint": pc.struct_field(tried, "edited_fingerprint"),
+            "near_edited": _likeness(own, batch.column("edited"), pc.struct_field(tried, "tried_edited")),
+            "near_next": _likeness(own, batch.column("next"), pc.struct_field(tried, "tried_next")),
+        }
+
+    kept = ", ".join(f"`{name}` {kind}" for name, kind in texts.select(*others).dtypes)
+    return map_batches(
+        pairs, "own", compare, f"{kept}, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )

@@ -1,11 +1,14 @@
 """Text operators on small made-up rows, odd ones included."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import fingerprints, languages, line_dedup, near_dedup, quality, toxicity
+from starmart.sources import storage
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -169,3 +172,17 @@ def test_short_edited_texts_stay_alike(spark):
     texts = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long")
     found = fingerprints.compare_versions(texts).orderBy("doc_id").first()
     assert found.near_edited > 0.4 and found.near_next == 0
+
+
+def test_fingerprints_store_little_more_than_their_digests(spark):
+    """Pairs that differ in nearly everything are settled where they stand, without stored tables and attempts."""
+    texts = spark.range(300).select(
+        F.col("id").alias("doc_id"),
+        F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.md5(F.concat_ws("-", "id", i))), "\n").alias("text"),
+        F.lit("").alias("edited_text"), ((F.col("id") + 1) % 300).alias("next_id"),
+    )
+    folders = set(Path(urlparse(storage.shared_root(spark)).path).iterdir())
+    found = fingerprints.compare_versions(texts)
+    assert found.where("near_edited = 0 and near_next = 0").count() == 300
+    made = set(Path(urlparse(storage.shared_root(spark)).path).iterdir()) - folders
+    assert [sorted(x.name for x in folder.iterdir()) for folder in made] == [["digests"]]
