@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import intermediate, staging
-from starmart.sources import Delivery
+from starmart.sources import Delivery, write_relation
 
 
 class RunLayers:
@@ -31,9 +31,7 @@ class RunLayers:
         """
         if self.materialize_to is None:
             return df
-        path = f"{self.materialize_to.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return write_relation(df, f"{self.materialize_to.rstrip('/')}/{name}")
 
     def raw(self, kind: str) -> DataFrame:
         return self.delivery.read(self.spark, kind)

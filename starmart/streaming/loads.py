@@ -11,13 +11,14 @@ from starmart.operators import high_water_mark
 from starmart.plans import marts, staging
 from starmart.plans.intermediate import int_customer, int_geography
 from starmart.sources import Delivery
+from starmart.sources.storage import relation_writer
 
 
 def land(df: DataFrame, landing: str, delivery: int) -> None:
     """Deliver rows into a landing folder as the new files of one numbered delivery (from 0, without gaps)."""
     if df.isEmpty():
         raise ValueError(f"delivery {delivery} has no rows")
-    df.write.mode("errorifexists").parquet(_delivery_path(landing, delivery))
+    relation_writer(df).parquet(_delivery_path(landing, delivery))
 
 
 def _delivery_path(root: str, delivery: int) -> str:
@@ -67,10 +68,10 @@ class StreamingCustomerHistory:
         customers = int_customer(staging.stg_customers(staging.customer_feed(extract)), nations, regions)
         prior = spark.read.parquet(_delivery_path(self.history_root, delivery - 1)) if delivery > 0 else None
         history = marts.customer_history(prior, customers, run.as_of)
-        history.write.mode("overwrite").parquet(_delivery_path(self.history_root, delivery))
+        relation_writer(history, "overwrite").parquet(_delivery_path(self.history_root, delivery))
         prior_geo = spark.read.parquet(_delivery_path(self.geography_root, delivery - 1)) if delivery > 0 else None
         geo = marts.geography_history(prior_geo, int_geography(nations, regions), run.as_of)
-        geo.write.mode("overwrite").parquet(_delivery_path(self.geography_root, delivery))
+        relation_writer(geo, "overwrite").parquet(_delivery_path(self.geography_root, delivery))
 
     def land(self, extract: DataFrame, delivery: int) -> None:
         """Land one full extract, to be applied by the next ``process``."""
@@ -108,7 +109,7 @@ class StreamingSalesLoad:
         run = self.run_of(delivery)
 
         def stage(batch: DataFrame) -> DataFrame:
-            batch.write.mode("overwrite").parquet(_delivery_path(self.batch_root, delivery))
+            relation_writer(batch, "overwrite").parquet(_delivery_path(self.batch_root, delivery))
             return spark.read.parquet(_delivery_path(self.batch_root, delivery))
 
         prior = spark.read.parquet(_delivery_path(self.fact_root, delivery - 1)) if delivery > 0 else None
@@ -118,7 +119,7 @@ class StreamingSalesLoad:
         orders = staging.stg_orders(run.read(spark, "orders"), run.as_of)
         keys = marts.customer_version_keys(self.customers.history(delivery), self.customers.geography(delivery))
         fact = marts.fact_sales(prior, marts.fact_sales_batch(lines, orders, keys, run.as_of), stage=stage, mark=mark)
-        fact.write.mode("overwrite").parquet(_delivery_path(self.fact_root, delivery))
+        relation_writer(fact, "overwrite").parquet(_delivery_path(self.fact_root, delivery))
 
     def land(self, lines: DataFrame, customers: DataFrame, delivery: int) -> None:
         """Land a run's customer extract and line delivery, to be applied by the next ``process``."""
@@ -154,7 +155,7 @@ def streaming_revenue_by_region(
     result_root = f"{work_dir}/revenue_by_region"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_root}/batch={batch_id}")
+        relation_writer(batch, "overwrite").parquet(f"{result_root}/batch={batch_id}")
 
     query = (
         running.writeStream.outputMode("complete")

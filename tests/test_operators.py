@@ -1,6 +1,8 @@
 """Operators on small frames built here, including odd rows (NULLs, repeats, ties)."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from starmart.operators import (
     unique,
 )
 from starmart.plans.audits import history_interval_overlaps
+from starmart.sources import new_work_dir, write_relation
 
 T0 = dt.datetime(2020, 1, 1)
 T1 = dt.datetime(2020, 6, 1)
@@ -142,3 +145,10 @@ def test_checks(spark):
                                 "k int, is_current boolean")
     got = {(r.k, r.current_versions) for r in single_current(dim, ["k"]).collect()}
     assert got == {(None, 2), (2, 2)}
+
+
+def test_stored_hashed_keys_take_little_more_than_their_bits(spark):
+    keys = spark.range(20000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("key"))
+    stored = write_relation(keys, f"{new_work_dir(spark, 'keys')}/keys")
+    size = sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
+    assert stored.count() == 20000 and size < 24 * 20000  # 32 hexadecimal digits hold 16 bytes
