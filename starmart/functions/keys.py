@@ -37,3 +37,13 @@ def surrogate_key(df: DataFrame, *cols: str) -> Column:
     types = {f.name: f.dataType for f in df.schema.fields}
     parts = [key_part(c, types.get(c)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def packed_key(c: Column | str) -> Column:
+    """A hashed key as its 16 bytes. Hashes don't compress, so this halves what a shuffle moves for them."""
+    return F.unhex(c)
+
+
+def unpacked_key(c: Column | str) -> Column:
+    """The hashed key whose bytes ``packed_key`` gave."""
+    return F.lower(F.hex(c))

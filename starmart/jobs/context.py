@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import high_water_mark
+from starmart.operators.upsert import Stage
 from starmart.plans import customer_log, marts, staging
 from starmart.plans.layers import RunLayers
 from starmart.sources import StateLocation, first_delivery, new_work_dir, read_source, second_delivery
@@ -39,6 +40,9 @@ class TwoRuns:
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         return self.work.write(name, df) if self.store else df
 
+    def _stage(self, fact: str) -> Stage | None:
+        return (lambda name, df: self.work.write(f"{name}_{fact}", df)) if self.store else None
+
     # --- first run ---------------------------------------------------------------------------
     @cached_property
     def customer_history_1(self) -> DataFrame:
@@ -101,14 +105,13 @@ class TwoRuns:
 
     @cached_property
     def fact_sales_2(self) -> DataFrame:
-        stage = (lambda df: self.work.write("batch_sales_2", df)) if self.store else None
-        fact = marts.fact_sales(self.fact_sales_1, self.sales_batch_2, stage=stage, mark=self.sales_mark_1)
+        fact = marts.fact_sales(self.fact_sales_1, self.sales_batch_2, stage=self._stage("sales_2"), mark=self.sales_mark_1)
         return self._keep("fact_sales_2", fact)
 
     @cached_property
     def fact_orders_2(self) -> DataFrame:
-        stage = (lambda df: self.work.write("batch_orders_2", df)) if self.store else None
-        return self._keep("fact_orders_2", marts.fact_orders(self.fact_orders_1, self.orders_batch_2, stage=stage))
+        fact = marts.fact_orders(self.fact_orders_1, self.orders_batch_2, stage=self._stage("orders_2"))
+        return self._keep("fact_orders_2", fact)
 
     @cached_property
     def logged_history(self) -> DataFrame:

@@ -178,8 +178,10 @@ def schema_evolving_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("line_weight", (F.col("quantity") * F.lit(Decimal("1.5"))).cast("double"))
         .withColumn("tax", F.col("tax").cast("decimal(20,6)"))
     )
-    merged = upsert(sync_columns(target, evolved), evolved, ["sales_line_key"])
-    stored = StateLocation(new_work_dir(spark, "evolved")).write("fact_sales", merged)
+    state = StateLocation(new_work_dir(spark, "evolved"))
+    evolved = state.write("batch", evolved)
+    merged = upsert(sync_columns(target, evolved), evolved, ["sales_line_key"], state.write)
+    stored = state.write("fact_sales", merged)
     return stored.select(
         "sales_line_key", "order_id", "line_number", "ship_date", "net_amount", "tax", "line_weight", "updated_at"
     )

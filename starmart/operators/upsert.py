@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import require_unique_keys
 
 DEFAULT_MARK = "1900-01-01"
+Stage = Callable[[str, DataFrame], DataFrame]  # stores an intermediate result by name and returns the stored copy
 
 
 def high_water_mark(target: DataFrame | None, cursor: str, default: str = DEFAULT_MARK) -> dt.date:
@@ -48,12 +49,17 @@ def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.select(*cols)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], stage: Stage | None = None) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row (schemas already aligned).
 
-    Where Spark measures the batch's keys as small it broadcasts them, and the target isn't shuffled.
+    With ``stage`` the keys that the batch replaces are found first, from the key columns alone, and stored. A batch
+    brings mostly new keys, so Spark measures the replaced ones as small and broadcasts them: the whole rows of the
+    target aren't shuffled, however large the batch is.
     """
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    replaced = batch.select(*keys)
+    if stage is not None:
+        replaced = stage("replaced_keys", target.select(*keys).join(replaced, list(keys), "left_semi"))
+    kept = target.join(replaced, list(keys), "left_anti")
     return kept.select(*target.columns).unionByName(batch)
 
 
@@ -63,7 +69,7 @@ def incremental_load(
     keys: Sequence[str],
     cursor: str,
     validate: bool = True,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
+    stage: Stage | None = None,
     mark: dt.date | None = None,
 ) -> DataFrame:
     """Full load when there is no target; otherwise high-water filter, column sync and upsert.
@@ -71,7 +77,7 @@ def incremental_load(
     Only a merge can multiply rows, so the kept batch (usually a small slice of the target) is
     checked for NULL or repeated keys before it is merged. A full load merges nothing; its keys are
     checked on the stored result by the quality report. ``stage`` (optional) stores the kept batch
-    and returns the stored copy. ``mark`` is the target's high-water mark when the caller already
+    and the keys that it replaces. ``mark`` is the target's high-water mark when the caller already
     knows it (kept with the stored state), which saves scanning the target's cursor column.
     """
     if target is None:
@@ -80,7 +86,7 @@ def incremental_load(
     if stage is not None:
         # Store the kept batch once: the key check and the merge then
         # read it back instead of recomputing the batch's joins.
-        kept = stage(kept)
+        kept = stage("batch", kept)
     if validate:
         require_unique_keys(kept, keys, "incremental batch")
-    return upsert(sync_columns(target, kept), kept, keys)
+    return upsert(sync_columns(target, kept), kept, keys, stage)

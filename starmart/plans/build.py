@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import year_month
 from starmart.operators import high_water_mark
+from starmart.operators.upsert import Stage
 from starmart.plans import marts
 from starmart.plans.layers import RunLayers
 from starmart.plans.losses import conversion_losses
@@ -68,8 +69,18 @@ class WarehouseRun:
             kinds = {table: kind for table, kind in kinds.items() if table not in counted}
         self.stored["conversion_losses"] = conversion_losses(self.spark, self.delivery.location, kinds, self.state, before)
 
-    def _stage(self, name: str):
-        return lambda df: self.state.write(f"batches/{name}", df)
+    def _write_months(self, name: str, fact: DataFrame, cursor: str) -> DataFrame:
+        """Store a fact in one part a month.
+
+        A merged fact isn't dealt again: its earlier rows lie by month, and a batch past the mark fills few months.
+        """
+        merged = self._prior_fact(name) is not None
+        return self.state.write_parts(
+            name, fact, year_month(cursor), dealt=merged, hashed=marts.VERSION_KEYS, derived=marts.derived_columns(fact)
+        )
+
+    def _stage(self, fact: str) -> Stage:
+        return lambda name, df: self.state.write(f"batches/{fact}/{name}", df)
 
     def steps(self) -> Iterator[str]:
         """Run step by step, yielding each step's name once its output is stored."""
@@ -81,18 +92,19 @@ class WarehouseRun:
         sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
         sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
                                  mark=prior_marks.get("fact_sales"))
-        self.stored["fact_sales"] = self.state.write_parts("fact_sales", sales, year_month(marts.SALES_CURSOR))
+        self.stored["fact_sales"] = self._write_months("fact_sales", sales, marts.SALES_CURSOR)
         self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
         yield "fact_sales"
 
         orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
         orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
                                    mark=prior_marks.get("fact_orders"))
-        self.stored["fact_orders"] = self.state.write_parts("fact_orders", orders, year_month(marts.ORDERS_CURSOR))
+        self.stored["fact_orders"] = self._write_months("fact_orders", orders, marts.ORDERS_CURSOR)
         self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
         yield "fact_orders"
 
-        self.state.write("unsettled_lines", marts.unsettled_lines(layers.stg_lineitems, layers.stg_orders))
+        unsettled = marts.unsettled_lines(layers.stg_lineitems, layers.stg_orders, self._stage("unsettled_lines"))
+        self.state.write("unsettled_lines", unsettled)
         for name, staged in (("staged_orders", "stg_orders"), ("staged_lines", "stg_lineitems")):
             self.state.refer(name, [Part(None, self.state.relation_path(f"staging/{staged}"), 0)])
         yield "open_lines_for_later"
@@ -166,7 +178,7 @@ class WarehouseRun:
         """
         if name not in prior_marks:
             return high_water_mark(self.stored[name], cursor)
-        batch_mark = high_water_mark(self.spark.read.parquet(self.state.relation_path(f"batches/{name}")), cursor)
+        batch_mark = high_water_mark(self.spark.read.parquet(self.state.relation_path(f"batches/{name}/batch")), cursor)
         return max(prior_marks[name], batch_mark)
 
     def _summary(self) -> DataFrame:

@@ -61,7 +61,7 @@ class DeltaRun(WarehouseRun):
         yield from self._closing_steps(checked)
 
     def _batch(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.state.relation_path(f"batches/{name}"))
+        return self.spark.read.parquet(self.state.relation_path(f"batches/{name}/batch"))
 
     def _open_lines(self) -> DataFrame:
         """The new delivery's lines and those left open before, one row per line.
@@ -89,7 +89,7 @@ class DeltaRun(WarehouseRun):
     def _merge(self, name: str, batch: DataFrame, keys: list[str], cursor: str, marks: dict) -> None:
         """Upsert a batch into a fact, month by month; stores what happened to each month as ``<name>_months``."""
         spark, month = self.spark, year_month(cursor)
-        batch = self.state.write(f"batches/{name}", batch)
+        batch = self._stage(name)("batch", batch)
         require_unique_keys(batch, keys, f"{name} batch")
         earlier = self.previous.parts(spark, name)
         replaced = _per_month(self._prior(name).join(batch.select(*keys), keys, "left_semi"), month)
@@ -99,8 +99,9 @@ class DeltaRun(WarehouseRun):
         if loaded:
             rows = batch
             if changed:
-                rows = upsert(sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch), batch, keys)
-            self.stored[name] = self.state.write_parts(name, rows, month, same)
+                rows = upsert(sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch), batch, keys,
+                              self._stage(name))
+            self.stored[name] = self.state.write_parts(name, rows, month, same, dealt=bool(changed))
         else:
             self.state.refer(name, earlier)
             self.stored[name] = self._prior(name)
@@ -110,7 +111,7 @@ class DeltaRun(WarehouseRun):
         self.state.write(f"{name}_months", spark.createDataFrame(months, MONTH_SCHEMA).coalesce(1))
 
     def _keep_for_later(self, lines: DataFrame, orders: DataFrame) -> None:
-        self.state.write("unsettled_lines", marts.unsettled_lines(lines, orders))
+        self.state.write("unsettled_lines", marts.unsettled_lines(lines, orders, self._stage("unsettled_lines")))
         for name, new in (("staged_orders", "stg_orders"), ("staged_lines", "stg_lineitems")):
             added = Part(None, self.state.relation_path(f"staging/{new}"), 0)
             self.state.refer(name, [*self.previous.parts(self.spark, name), added])

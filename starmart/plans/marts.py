@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar_columns, date_spine, surrogate_key, timestamp_literal
 from starmart.operators import current_versions, incremental_load, scd2, with_current_flag
-from starmart.plans.intermediate import SALES_COLUMNS, int_orders, int_sales
+from starmart.operators.upsert import Stage
+from starmart.plans.intermediate import SALES_COLUMNS, int_orders, int_sales, net_amount
 
 CALENDAR_START = "1992-01-01"
 
@@ -111,6 +112,7 @@ def fact_orders_batch(orders: DataFrame, lines: DataFrame, keys: DataFrame, as_o
     )
 
 
+VERSION_KEYS = ("customer_scd_key", "geo_scd_key")
 SALES_CURSOR = "ship_date"
 ORDERS_CURSOR = "order_date"
 
@@ -125,8 +127,20 @@ def fact_orders(target: DataFrame | None, batch: DataFrame, stage=None, mark=Non
     return incremental_load(target, batch, ["order_id"], ORDERS_CURSOR, stage=stage, mark=mark)
 
 
-def unsettled_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Staged lines that a later delivery may still bring into the facts: no ship date yet, or no order."""
-    known = orders.select("order_id", F.lit(True).alias("has_order"))
-    open_lines = lines.join(known, "order_id", "left").where(F.col("has_order").isNull() | F.col("ship_date").isNull())
-    return open_lines.select(*lines.columns)
+def derived_columns(fact: DataFrame) -> dict[str, Column]:
+    """The columns of a fact that follow from others of the same row."""
+    if "sales_line_key" in fact.columns:
+        return {"sales_line_key": surrogate_key(fact, "order_id", "line_number"), "net_amount": net_amount()}
+    return {"order_fact_key": surrogate_key(fact, "order_id")}
+
+
+def unsettled_lines(lines: DataFrame, orders: DataFrame, stage: Stage) -> DataFrame:
+    """Staged lines that a later delivery may still bring into the facts: no ship date yet, or no order.
+
+    The ids of missing orders are found and stored first. They are few, so Spark broadcasts them and whole lines stay
+    where they are.
+    """
+    missing = stage("missing_orders", lines.select("order_id").join(orders, "order_id", "left_anti").distinct())
+    flagged = lines.join(missing.withColumn("no_order", F.lit(True)), "order_id", "left")
+    waiting = F.col("no_order") | F.col("order_id").isNull() | F.col("ship_date").isNull()
+    return flagged.where(waiting).select(*lines.columns)

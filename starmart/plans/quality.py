@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import packed_key, unpacked_key
 from starmart.operators import single_current
 from starmart.sources.storage import new_work_dir, write_relation
 
@@ -85,9 +86,13 @@ def _row_checks(name: str, df: DataFrame) -> DataFrame | None:
 
 
 def _unique_check(name: str, df: DataFrame, col: str) -> DataFrame:
+    value = [F.col(col)]
+    if dict(df.dtypes)[col] == "string":  # hashed keys are grouped by their bytes, any other text as it is
+        is_hash = F.coalesce(unpacked_key(packed_key(col)) == F.col(col), F.lit(False))
+        value = [F.when(is_hash, packed_key(col)), F.when(~is_hash, F.col(col))]
     dupes = (
         df.where(F.col(col).isNotNull())
-        .groupBy(col)
+        .groupBy(*value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
     )

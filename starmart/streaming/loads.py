@@ -108,9 +108,10 @@ class StreamingSalesLoad:
     def _apply(self, spark: SparkSession, delivery: int) -> None:
         run = self.run_of(delivery)
 
-        def stage(batch: DataFrame) -> DataFrame:
-            relation_writer(batch, "overwrite").parquet(_delivery_path(self.batch_root, delivery))
-            return spark.read.parquet(_delivery_path(self.batch_root, delivery))
+        def stage(name: str, df: DataFrame) -> DataFrame:
+            path = _delivery_path(f"{self.batch_root}/{name}", delivery)
+            relation_writer(df, "overwrite").parquet(path)
+            return spark.read.parquet(path)
 
         prior = spark.read.parquet(_delivery_path(self.fact_root, delivery - 1)) if delivery > 0 else None
         mark = high_water_mark(prior, marts.SALES_CURSOR) if prior is not None else None
