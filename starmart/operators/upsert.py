@@ -52,13 +52,16 @@ def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], stage: Stage | None = None) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row (schemas already aligned).
 
-    With ``stage`` the keys that the batch replaces are found first, from the key columns alone, and stored. A batch
-    brings mostly new keys, so Spark measures the replaced ones as small and broadcasts them: the whole rows of the
-    target aren't shuffled, however large the batch is.
+    With ``stage`` the batch's keys that may be in the target are found first and stored. The target sends only a short
+    hash of each key for that; a chance match adds a key of the batch that replaces nothing. A batch brings mostly new
+    keys, so Spark measures the found ones as small and broadcasts them: the whole rows of the target aren't shuffled,
+    however large the batch is.
     """
     replaced = batch.select(*keys)
     if stage is not None:
-        replaced = stage("replaced_keys", target.select(*keys).join(replaced, list(keys), "left_semi"))
+        key_hash = F.xxhash64(*keys).alias("key_hash")
+        found = batch.select(*keys, key_hash).join(target.select(key_hash), "key_hash", "left_semi")
+        replaced = stage("replaced_keys", found.select(*keys))
     kept = target.join(replaced, list(keys), "left_anti")
     return kept.select(*target.columns).unionByName(batch)
 

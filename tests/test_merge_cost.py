@@ -61,3 +61,12 @@ def test_unique_check_counts_hashed_and_other_text_keys(spark):
     dim = spark.createDataFrame([(k, 1, 1, True) for k in keys], "geo_scd_key string, nation_id int, region_id int, is_current boolean")
     report = quality_report({"dim_geography": dim}, "2024-07-01 00:00:00")
     assert report.where("check_name = 'unique'").first().failures == 2
+
+
+def test_keys_with_equal_hashes_replace_nothing(spark, state, monkeypatch):
+    target = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int")
+    batch = spark.createDataFrame([("b", 2), ("c", 2)], "k string, v int")
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7))  # every key has the same hash
+    merged = upsert(target, batch, ["k"], state.write)
+    assert {r.k for r in spark.read.parquet(state.relation_path("replaced_keys")).collect()} == {"b", "c"}
+    assert {tuple(r) for r in merged.collect()} == {("a", 1), (None, 1), ("b", 2), ("c", 2)} and merged.count() == 4
