@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions import surrogate_key
 from starmart.operators import upsert
 from starmart.plans import marts
+from starmart.plans.build import fact_changes
 from starmart.plans.quality import quality_report
-from starmart.sources import StateLocation, new_work_dir
+from starmart.sources import Part, StateLocation, new_work_dir
 
 
 @pytest.fixture
@@ -70,3 +71,34 @@ def test_keys_with_equal_hashes_replace_nothing(spark, state, monkeypatch):
     merged = upsert(target, batch, ["k"], state.write)
     assert {r.k for r in spark.read.parquet(state.relation_path("replaced_keys")).collect()} == {"b", "c"}
     assert {tuple(r) for r in merged.collect()} == {("a", 1), (None, 1), ("b", 2), ("c", 2)} and merged.count() == 4
+
+
+def test_facts_are_compared_without_moving_earlier_values(spark):
+    """A value that changes places with a NULL is a change."""
+    schema = "id int, net_amount decimal(18,2), customer_scd_key string, geo_scd_key string, order_status string, order_priority string"
+
+    def stored(rows):
+        state, df = StateLocation(new_work_dir(spark, "test-changes")), spark.createDataFrame(rows, schema)
+        for name, key in (("fact_sales", "sales_line_key"), ("fact_orders", "order_fact_key")):
+            keyed = df.withColumnRenamed("id", "order_id").withColumn(key, F.md5(F.col("order_id").cast("string")))
+            state.write(name, keyed.withColumn("updated_at", F.lit(len(rows))))
+            state.refer(name, [Part(None, state.relation_path(name), 0)])
+        return state
+
+    customer = "0cc175b9c0f1b6a831c399e269772661"
+    same = (1, None, customer, None, "A", None)
+    before = stored([same, (2, None, customer, None, "A", None)])
+    after = stored([same, (2, None, customer, None, None, "A"), (3, None, None, customer, "A", "A")])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = fact_changes(before, after, spark)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        found = {(r.fact_name, r.order_id): r for r in changes.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(row_key" in plan and "_line_key#" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
+    assert {k: r.change for k, r in found.items()} == {
+        (name, i): change for name in ("fact_sales", "fact_orders") for i, change in ((1, "same"), (2, "changed"), (3, "added"))
+    }
+    assert found["fact_sales", 1].customer_scd_key == customer and found["fact_sales", 1].geo_scd_key is None
