@@ -56,14 +56,18 @@ class TwoRuns:
     def keys_1(self) -> DataFrame:
         return marts.customer_version_keys(self.customer_history_1, self.geography_history_1)
 
+    @cached_property
+    def keyed_orders_1(self) -> DataFrame:
+        return self.first.keyed_orders(self.keys_1)
+
     @cached_property
     def fact_sales_1(self) -> DataFrame:
-        batch = marts.fact_sales_batch(self.first.stg_lineitems, self.first.stg_orders, self.keys_1, self.first.as_of)
+        batch = marts.fact_sales_batch(self.first.stg_lineitems, self.keyed_orders_1, self.first.as_of)
         return self._keep("fact_sales_1", marts.fact_sales(None, batch))
 
     @cached_property
     def fact_orders_1(self) -> DataFrame:
-        batch = marts.fact_orders_batch(self.first.stg_orders, self.first.stg_lineitems, self.keys_1, self.first.as_of)
+        batch = marts.fact_orders_batch(self.keyed_orders_1, self.first.stg_lineitems, self.first.as_of)
         return self._keep("fact_orders_1", marts.fact_orders(None, batch))
 
     @cached_property
@@ -89,6 +93,10 @@ class TwoRuns:
     def keys_2(self) -> DataFrame:
         return marts.customer_version_keys(self.customer_history_2, self.geography_history_2)
 
+    @cached_property
+    def keyed_orders_2(self) -> DataFrame:
+        return self.second.keyed_orders(self.keys_2)
+
     @cached_property
     def sales_mark_1(self) -> dt.date:
         return high_water_mark(self.fact_sales_1, marts.SALES_CURSOR)
@@ -97,11 +105,11 @@ class TwoRuns:
     def sales_batch_2(self) -> DataFrame:
         """Fact rows of the second run's lines past the stored mark, and of those without a ship date."""
         lines = staging.stg_lineitems(self.second.raw("lineitem"), self.second.as_of, shipped_after=self.sales_mark_1)
-        return marts.fact_sales_batch(lines, self.second.stg_orders, self.keys_2, self.second.as_of)
+        return marts.fact_sales_batch(lines, self.keyed_orders_2, self.second.as_of)
 
     @cached_property
     def orders_batch_2(self) -> DataFrame:
-        return marts.fact_orders_batch(self.second.stg_orders, self.second.stg_lineitems, self.keys_2, self.second.as_of)
+        return marts.fact_orders_batch(self.keyed_orders_2, self.second.stg_lineitems, self.second.as_of)
 
     @cached_property
     def fact_sales_2(self) -> DataFrame:

@@ -89,15 +89,16 @@ class WarehouseRun:
         dims = yield from self._dimension_steps()
 
         keys = marts.customer_version_keys(self.stored["customer_history"], self.stored["geography_history"])
+        keyed_orders = layers.keyed_orders(keys)
         prior_marks = self._prior_marks()
-        sales_batch = marts.fact_sales_batch(layers.stg_lineitems, layers.stg_orders, keys, as_of)
+        sales_batch = marts.fact_sales_batch(layers.stg_lineitems, keyed_orders, as_of)
         sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
                                  mark=prior_marks.get("fact_sales"))
         self.stored["fact_sales"] = self._write_months("fact_sales", sales, marts.SALES_CURSOR)
         self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
         yield "fact_sales"
 
-        orders_batch = marts.fact_orders_batch(layers.stg_orders, layers.stg_lineitems, keys, as_of)
+        orders_batch = marts.fact_orders_batch(keyed_orders, layers.stg_lineitems, as_of)
         orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
                                    mark=prior_marks.get("fact_orders"))
         self.stored["fact_orders"] = self._write_months("fact_orders", orders, marts.ORDERS_CURSOR)

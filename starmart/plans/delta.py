@@ -39,12 +39,12 @@ class DeltaRun(WarehouseRun):
 
         marks = self._prior_marks()
         shipped = after_high_water(lines, marts.SALES_CURSOR, marks["fact_sales"])
-        self._merge("fact_sales", marts.fact_sales_batch(shipped, orders, keys, as_of), ["order_id", "line_number"], marts.SALES_CURSOR, marks)
+        self._merge("fact_sales", marts.fact_sales_batch(shipped, marts.with_version_keys(orders, keys), as_of), ["order_id", "line_number"], marts.SALES_CURSOR, marks)
         yield "fact_sales"
 
         due = after_high_water(orders, marts.ORDERS_CURSOR, marks["fact_orders"])
         due_lines = self._with_settled_lines(lines, due.join(known, "order_id", "left_semi").select("order_id"))
-        self._merge("fact_orders", marts.fact_orders_batch(due, due_lines, keys, as_of), ["order_id"], marts.ORDERS_CURSOR, marks)
+        self._merge("fact_orders", marts.fact_orders_batch(marts.with_version_keys(due, keys), due_lines, as_of), ["order_id"], marts.ORDERS_CURSOR, marks)
         yield "fact_orders"
 
         self._keep_for_later(lines, orders)

@@ -6,12 +6,13 @@ relation as a lazy DataFrame, so a job only plans what it uses and Catalyst prun
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import intermediate, staging
-from starmart.sources import Delivery, write_relation
+from starmart.plans import intermediate, marts, staging
+from starmart.sources import Delivery, bucket_count, in_buckets, write_buckets, write_relation
 
 
 class RunLayers:
@@ -26,13 +27,35 @@ class RunLayers:
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
         """Store a relation that several consumers read once per run, and read it back.
 
-        Staged lines and orders feed both facts and the quality report; storing them once cuts
+        Staged relations feed the histories, both facts and the quality report; storing them once cuts
         the lineage and saves recomputing their dedupe windows for every consumer.
         """
         if self.materialize_to is None:
             return df
         return write_relation(df, f"{self.materialize_to.rstrip('/')}/{name}")
 
+    @cached_property
+    def buckets(self) -> int:
+        return bucket_count(self.raw("lineitem"))
+
+    def _kept_by_order(self, name: str, kind: str, raw_key: str, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """Stage an extract and store it in buckets by order, where it is stored at all.
+
+        The raw rows are dealt over the buckets once. The dedupe and all later joins and rollups by order read them there.
+        """
+        if self.materialize_to is None:
+            return stage(self.raw(kind), self.as_of)
+        with in_buckets(self.raw(kind), raw_key, self.buckets) as dealt:
+            return write_buckets(stage(dealt, self.as_of), f"{self.materialize_to.rstrip('/')}/{name}", "order_id", self.buckets)
+
+    def keyed_orders(self, keys: DataFrame) -> DataFrame:
+        """Orders with the version keys of their customers, which both facts take; ``keys`` has a row per customer."""
+        orders = marts.with_version_keys(self.stg_orders, keys)
+        if self.materialize_to is None:
+            return orders
+        used = orders.drop("clerk", "ship_priority", "comment")
+        return write_buckets(used, f"{self.materialize_to.rstrip('/')}/keyed_orders", "order_id", self.buckets)
+
     def raw(self, kind: str) -> DataFrame:
         return self.delivery.read(self.spark, kind)
 
@@ -58,11 +81,11 @@ class RunLayers:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._kept("stg_orders", staging.stg_orders(self.raw("orders"), self.as_of))
+        return self._kept_by_order("stg_orders", "orders", "o_orderkey", staging.stg_orders)
 
     @cached_property
     def stg_lineitems(self) -> DataFrame:
-        return self._kept("stg_lineitems", staging.stg_lineitems(self.raw("lineitem"), self.as_of))
+        return self._kept_by_order("stg_lineitems", "lineitem", "l_orderkey", staging.stg_lineitems)
 
     @cached_property
     def int_customer(self) -> DataFrame:

@@ -73,7 +73,7 @@ def customer_version_keys(customer_hist: DataFrame, geography_hist: DataFrame) -
     )
 
 
-def _with_version_keys(orders: DataFrame, keys: DataFrame) -> DataFrame:
+def with_version_keys(orders: DataFrame, keys: DataFrame) -> DataFrame:
     """Attach customer and geography version keys to orders (left join; NULL ids never match).
 
     Orders can be heavily skewed on ``customer_id``; the outer side is the one adaptive execution
@@ -86,9 +86,9 @@ FACT_SALES_COLUMNS = ["sales_line_key", *[c for c in SALES_COLUMNS if c != "upda
                       "customer_scd_key", "geo_scd_key", "updated_at"]
 
 
-def fact_sales_batch(lines: DataFrame, orders: DataFrame, keys: DataFrame, as_of: str) -> DataFrame:
+def fact_sales_batch(lines: DataFrame, keyed_orders: DataFrame, as_of: str) -> DataFrame:
     """Line-grain fact rows of one run: ``int_sales`` plus hashed line and version keys."""
-    sales = int_sales(lines, _with_version_keys(orders, keys), carry=("customer_scd_key", "geo_scd_key"))
+    sales = int_sales(lines, keyed_orders, carry=VERSION_KEYS)
     return sales.select(
         surrogate_key(sales, "order_id", "line_number").alias("sales_line_key"),
         *[c for c in FACT_SALES_COLUMNS if c not in ("sales_line_key", "updated_at")],
@@ -102,9 +102,9 @@ FACT_ORDERS_COLUMNS = ["order_fact_key", "order_id", "customer_id", "order_date"
                        "updated_at"]
 
 
-def fact_orders_batch(orders: DataFrame, lines: DataFrame, keys: DataFrame, as_of: str) -> DataFrame:
+def fact_orders_batch(keyed_orders: DataFrame, lines: DataFrame, as_of: str) -> DataFrame:
     """Order-grain fact rows of one run: ``int_orders`` plus hashed order and version keys."""
-    rolled = int_orders(_with_version_keys(orders, keys), lines, carry=("customer_scd_key", "geo_scd_key"))
+    rolled = int_orders(keyed_orders, lines, carry=VERSION_KEYS)
     return rolled.select(
         surrogate_key(rolled, "order_id").alias("order_fact_key"),
         *[c for c in FACT_ORDERS_COLUMNS if c not in ("order_fact_key", "updated_at")],

@@ -1,5 +1,6 @@
 """Raw extract schemas, conformed reads, deliveries and stored warehouse state."""
 
+from starmart.sources.buckets import bucket_count, in_buckets, write_buckets
 from starmart.sources.catalog import (
     REQUIRED_COLUMNS,
     SOURCE_SCHEMAS,
@@ -33,8 +34,10 @@ __all__ = [
     "Delivery",
     "Part",
     "StateLocation",
+    "bucket_count",
     "discard_work_dir",
     "first_delivery",
+    "in_buckets",
     "is_stored",
     "new_in_second_delivery",
     "new_work_dir",
@@ -45,5 +48,6 @@ __all__ = [
     "second_delivery",
     "shared_root",
     "table_path",
+    "write_buckets",
     "write_relation",
 ]
