@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators import high_water_mark
 from starmart.plans import marts, staging
 from starmart.plans.intermediate import int_customer, int_geography
-from starmart.sources import Delivery
+from starmart.sources import Delivery, bucket_count, in_buckets
 from starmart.sources.storage import relation_writer
 
 
@@ -116,11 +117,16 @@ class StreamingSalesLoad:
         prior = spark.read.parquet(_delivery_path(self.fact_root, delivery - 1)) if delivery > 0 else None
         mark = high_water_mark(prior, marts.SALES_CURSOR) if prior is not None else None
         delivered = spark.read.parquet(self.landing).where(F.col("delivery") <= delivery).drop("delivery")
-        lines = staging.stg_lineitems(delivered, run.as_of, shipped_after=mark)
-        orders = staging.stg_orders(run.read(spark, "orders"), run.as_of)
         keys = marts.customer_version_keys(self.customers.history(delivery), self.customers.geography(delivery))
-        fact = marts.fact_sales(prior, marts.fact_sales_batch(lines, orders, keys, run.as_of), stage=stage, mark=mark)
-        relation_writer(fact, "overwrite").parquet(_delivery_path(self.fact_root, delivery))
+        orders = marts.with_version_keys(staging.stg_orders(run.read(spark, "orders"), run.as_of), keys)
+        with ExitStack() as dealt:
+            if mark is None:  # every line counts, so lines and orders meet in buckets; later few lines are left to shuffle
+                buckets = bucket_count(delivered)
+                delivered = dealt.enter_context(in_buckets(delivered, "l_orderkey", buckets))
+                orders = dealt.enter_context(in_buckets(orders.drop("comment", "clerk"), "order_id", buckets))
+            lines = staging.stg_lineitems(delivered, run.as_of, shipped_after=mark)
+            fact = marts.fact_sales(prior, marts.fact_sales_batch(lines, orders, run.as_of), stage=stage, mark=mark)
+            relation_writer(fact, "overwrite").parquet(_delivery_path(self.fact_root, delivery))
 
     def land(self, lines: DataFrame, customers: DataFrame, delivery: int) -> None:
         """Land a run's customer extract and line delivery, to be applied by the next ``process``."""
