@@ -74,10 +74,11 @@ class WarehouseRun:
         """Store a fact in one part a month.
 
         A merged fact isn't dealt again: its earlier rows lie by month, and a batch past the mark fills few months.
+        A full bucket of lines fills a file a month by itself, so its rows stay there too.
         """
-        merged = self._prior_fact(name) is not None
+        dealt = self._prior_fact(name) is not None or (name == "fact_sales" and self.layers.full_buckets)
         return self.state.write_parts(
-            name, fact, year_month(cursor), dealt=merged, hashed=marts.VERSION_KEYS, derived=marts.derived_columns(fact)
+            name, fact, year_month(cursor), dealt=dealt, hashed=marts.VERSION_KEYS, derived=marts.derived_columns(fact)
         )
 
     def _stage(self, fact: str) -> Stage:

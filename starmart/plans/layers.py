@@ -38,6 +38,11 @@ class RunLayers:
     def buckets(self) -> int:
         return bucket_count(self.raw("lineitem"))
 
+    @property
+    def full_buckets(self) -> bool:
+        """Whether there are more buckets than cores, so that each holds about as many lines as it may."""
+        return self.buckets > self.spark.sparkContext.defaultParallelism
+
     def _kept_by_order(self, name: str, kind: str, raw_key: str, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         """Stage an extract and store it in buckets by order, where it is stored at all.
 

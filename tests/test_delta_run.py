@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from starmart.plans.build import STORED_RELATIONS, warehouse_build, warehouse_incremental_run
+from starmart.plans.build import STORED_RELATIONS, WarehouseRun, warehouse_build, warehouse_incremental_run
 from starmart.plans.delta import DeltaRun, changed_months
-from starmart.sources import StateLocation, first_delivery, new_in_second_delivery, new_work_dir, second_delivery
+from starmart.sources import StateLocation, buckets, first_delivery, new_in_second_delivery, new_work_dir, second_delivery
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,18 @@ def test_only_changed_months_are_written(spark, states):
         assert r.rewritten == (before.get(month) != after.get(month))
     assert not [r for r in changed_months(again.read(spark, "fact_sales_months")).collect() if r.rewritten]
     assert again.parts(spark, "fact_sales") == delta.parts(spark, "fact_sales")
+
+
+def test_full_buckets_are_written_by_month_without_a_shuffle(spark, data_root, monkeypatch):
+    delivery = first_delivery(os.path.join(data_root, "odd"))
+    stored = []
+    for rows in (buckets.ROWS_PER_BUCKET, 200):
+        monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", rows)
+        run = WarehouseRun(spark, delivery, new_work_dir(spark, "test-state"))
+        for step in run.steps():
+            if step == "fact_sales":
+                break
+        stored.append(run.stored["fact_sales"])
+    gathered, in_place = stored
+    assert len(in_place.inputFiles()) > len(gathered.inputFiles())
+    assert in_place.exceptAll(gathered).isEmpty() and in_place.count() == gathered.count()
