@@ -16,6 +16,8 @@ from starmart.operators.upsert import (
     after_high_water,
     high_water_mark,
     incremental_load,
+    replace_rows,
+    replaced_keys,
     sync_columns,
     upsert,
 )
@@ -33,6 +35,8 @@ __all__ = [
     "not_in_future",
     "not_null",
     "null_counts",
+    "replace_rows",
+    "replaced_keys",
     "require_unique_keys",
     "scd2",
     "single_current",

@@ -49,23 +49,33 @@ def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.select(*cols)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], stage: Stage | None = None) -> DataFrame:
-    """Target rows whose key is not in the batch, plus every batch row (schemas already aligned).
+def replaced_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str], stage: Stage) -> DataFrame:
+    """Find and store the batch's keys that may be in the target.
 
-    With ``stage`` the batch's keys that may be in the target are found first and stored. The target sends only a short
-    hash of each key for that; a chance match adds a key of the batch that replaces nothing. A batch brings mostly new
-    keys, so Spark measures the found ones as small and broadcasts them: the whole rows of the target aren't shuffled,
-    however large the batch is.
+    The target sends only a short hash of each key for that; a chance match adds a key of the batch that replaces nothing.
+    A batch brings mostly new keys, so Spark measures the found ones as small and broadcasts them to whatever reads them.
     """
-    replaced = batch.select(*keys)
-    if stage is not None:
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        found = batch.select(*keys, key_hash).join(target.select(key_hash), "key_hash", "left_semi")
-        replaced = stage("replaced_keys", found.select(*keys))
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    found = batch.select(*keys, key_hash).join(target.select(key_hash), "key_hash", "left_semi")
+    return stage("replaced_keys", found.select(*keys))
+
+
+def replace_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], replaced: DataFrame) -> DataFrame:
+    """Target rows whose key is not ``replaced``, plus every batch row (schemas already aligned)."""
     kept = target.join(replaced, list(keys), "left_anti")
     return kept.select(*target.columns).unionByName(batch)
 
 
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], stage: Stage | None = None) -> DataFrame:
+    """Target rows whose key is not in the batch, plus every batch row (schemas already aligned).
+
+    With ``stage`` the batch's keys that may be in the target are found first and stored. So the whole rows of the
+    target aren't shuffled, however large the batch is.
+    """
+    replaced = batch.select(*keys) if stage is None else replaced_keys(target, batch, keys, stage)
+    return replace_rows(target, batch, keys, replaced)
+
+
 def incremental_load(
     target: DataFrame | None,
     batch: DataFrame,

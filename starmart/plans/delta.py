@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import year_month
-from starmart.operators import after_high_water, dedupe_latest, require_unique_keys, sync_columns, upsert
+from starmart.operators import (
+    after_high_water,
+    dedupe_latest,
+    replace_rows,
+    replaced_keys,
+    require_unique_keys,
+    sync_columns,
+)
 from starmart.plans import marts
 from starmart.plans.build import WarehouseRun
 from starmart.plans.intermediate import int_orders, int_sales
@@ -92,15 +99,16 @@ class DeltaRun(WarehouseRun):
         batch = self._stage(name)("batch", batch)
         require_unique_keys(batch, keys, f"{name} batch")
         earlier = self.previous.parts(spark, name)
-        replaced = _per_month(self._prior(name).join(batch.select(*keys), keys, "left_semi"), month)
+        found = replaced_keys(self._prior(name), batch, keys, self._stage(name))
+        replaced = _per_month(self._prior(name).join(found, keys, "left_semi"), month)
         loaded = _per_month(batch, month)
         changed = [part for part in earlier if part.value in replaced or part.value in loaded]
         same = [part for part in earlier if part not in changed]
         if loaded:
             rows = batch
             if changed:
-                rows = upsert(sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch), batch, keys,
-                              self._stage(name))
+                target = sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch)
+                rows = replace_rows(target, batch, keys, found)
             self.stored[name] = self.state.write_parts(name, rows, month, same, dealt=bool(changed))
         else:
             self.state.refer(name, earlier)
