@@ -12,12 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Generator, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import year_month
 from starmart.functions.keys import packed_key, unpacked_key
-from starmart.operators import high_water_mark
+from starmart.operators import (
+    after_high_water,
+    high_water_mark,
+    replace_rows,
+    replaced_keys,
+    require_unique_keys,
+    sync_columns,
+)
 from starmart.operators.upsert import Stage
 from starmart.plans import marts
 from starmart.plans.layers import RunLayers
@@ -70,16 +77,45 @@ class WarehouseRun:
             kinds = {table: kind for table, kind in kinds.items() if table not in counted}
         self.stored["conversion_losses"] = conversion_losses(self.spark, self.delivery.location, kinds, self.state, before)
 
-    def _write_months(self, name: str, fact: DataFrame, cursor: str) -> DataFrame:
-        """Store a fact in one part a month.
+    def _load_fact(self, name: str, batch: DataFrame, keys: list[str], cursor: str, marks: dict) -> None:
+        """Store a fact in one part a month: all of the batch, or its rows past the mark merged into the earlier fact.
 
-        A merged fact isn't dealt again: its earlier rows lie by month, and a batch past the mark fills few months.
-        A full bucket of lines fills a file a month by itself, so its rows stay there too.
+        A full bucket of lines fills a file a month by itself, so its rows stay there; others are gathered by month.
         """
-        dealt = self._prior_fact(name) is not None or (name == "fact_sales" and self.layers.full_buckets)
-        return self.state.write_parts(
-            name, fact, year_month(cursor), dealt=dealt, hashed=marts.VERSION_KEYS, derived=marts.derived_columns(fact)
-        )
+        if self._prior_fact(name) is None:
+            self.stored[name] = self.state.write_parts(
+                name, batch, year_month(cursor), dealt=name == "fact_sales" and self.layers.full_buckets,
+                hashed=marts.VERSION_KEYS, derived=marts.derived_columns(batch),
+            )
+        else:
+            self._merge(name, after_high_water(batch, cursor, marks[name]), keys, cursor)
+        self.marks[name] = self._new_mark(name, cursor, marks)
+
+    def _merge(self, name: str, batch: DataFrame, keys: list[str], cursor: str) -> list[tuple]:
+        """Upsert a batch into a fact; returns each month with its rows before, those replaced and those loaded.
+
+        Only months that gain or lose rows are written. The new state refers to the others where they are.
+        """
+        spark, month, stage = self.spark, year_month(cursor), self._stage(name)
+        batch = stage("batch", batch)
+        require_unique_keys(batch, keys, f"{name} batch")
+        earlier, prior = self.previous.parts(spark, name), self._prior(name)
+        found = replaced_keys(prior, batch, keys, stage)
+        replaced, loaded = _per_month(prior.join(found, keys, "left_semi"), month), _per_month(batch, month)
+        same_columns = prior.dtypes == batch.dtypes
+        changed = [part for part in earlier if part.value in replaced or part.value in loaded or not same_columns]
+        if loaded:
+            rows = batch
+            if changed:
+                target = sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch)
+                rows = replace_rows(target, batch, keys, found)
+            same = [part for part in earlier if part not in changed]
+            self.stored[name] = self.state.write_parts(name, rows, month, same, dealt=bool(changed))
+        else:
+            self.state.refer(name, earlier)
+            self.stored[name] = prior
+        before = {part.value: part.rows for part in earlier if part.rows}
+        return [(m, before.get(m, 0), replaced.get(m, 0), loaded.get(m, 0)) for m in {**before, **loaded}]
 
     def _stage(self, fact: str) -> Stage:
         return lambda name, df: self.state.write(f"batches/{fact}/{name}", df)
@@ -93,17 +129,11 @@ class WarehouseRun:
         keyed_orders = layers.keyed_orders(keys)
         prior_marks = self._prior_marks()
         sales_batch = marts.fact_sales_batch(layers.stg_lineitems, keyed_orders, as_of)
-        sales = marts.fact_sales(self._prior_fact("fact_sales"), sales_batch, stage=self._stage("fact_sales"),
-                                 mark=prior_marks.get("fact_sales"))
-        self.stored["fact_sales"] = self._write_months("fact_sales", sales, marts.SALES_CURSOR)
-        self.marks["fact_sales"] = self._new_mark("fact_sales", marts.SALES_CURSOR, prior_marks)
+        self._load_fact("fact_sales", sales_batch, ["sales_line_key"], marts.SALES_CURSOR, prior_marks)
         yield "fact_sales"
 
         orders_batch = marts.fact_orders_batch(keyed_orders, layers.stg_lineitems, as_of)
-        orders = marts.fact_orders(self._prior_fact("fact_orders"), orders_batch, stage=self._stage("fact_orders"),
-                                   mark=prior_marks.get("fact_orders"))
-        self.stored["fact_orders"] = self._write_months("fact_orders", orders, marts.ORDERS_CURSOR)
-        self.marks["fact_orders"] = self._new_mark("fact_orders", marts.ORDERS_CURSOR, prior_marks)
+        self._load_fact("fact_orders", orders_batch, ["order_id"], marts.ORDERS_CURSOR, prior_marks)
         yield "fact_orders"
 
         unsettled = marts.unsettled_lines(layers.stg_lineitems, layers.stg_orders, self._stage("unsettled_lines"))
@@ -203,6 +233,11 @@ class WarehouseRun:
         return self.summary
 
 
+def _per_month(rows: DataFrame, month: Column) -> dict[str | None, int]:
+    """Row counts by month: one row a month reaches the driver."""
+    return {r["month"]: r["count"] for r in rows.groupBy(month.alias("month")).count().collect()}
+
+
 def warehouse_build(spark: SparkSession, delivery: Delivery, out: str) -> DataFrame:
     """First full build into ``out``."""
     return WarehouseRun(spark, delivery, out).run()

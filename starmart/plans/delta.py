@@ -2,26 +2,17 @@
 
 Most lines are settled once loaded: a later run skips them because they shipped on or before the mark. What may still
 matter is kept apart: lines without a ship date and lines whose order hasn't come. Together with the new delivery they
-decide the next facts, so no earlier delivery is read again. Facts lie in one part per month; only months that gain or
-lose rows are written anew, and the new state refers to the others where they are.
+decide the next facts, so no earlier delivery is read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import year_month
-from starmart.operators import (
-    after_high_water,
-    dedupe_latest,
-    replace_rows,
-    replaced_keys,
-    require_unique_keys,
-    sync_columns,
-)
+from starmart.operators import after_high_water, dedupe_latest
 from starmart.plans import marts
 from starmart.plans.build import WarehouseRun
 from starmart.plans.intermediate import int_orders, int_sales
@@ -46,12 +37,12 @@ class DeltaRun(WarehouseRun):
 
         marks = self._prior_marks()
         shipped = after_high_water(lines, marts.SALES_CURSOR, marks["fact_sales"])
-        self._merge("fact_sales", marts.fact_sales_batch(shipped, marts.with_version_keys(orders, keys), as_of), ["order_id", "line_number"], marts.SALES_CURSOR, marks)
+        self._merge_months("fact_sales", marts.fact_sales_batch(shipped, marts.with_version_keys(orders, keys), as_of), ["order_id", "line_number"], marts.SALES_CURSOR, marks)
         yield "fact_sales"
 
         due = after_high_water(orders, marts.ORDERS_CURSOR, marks["fact_orders"])
         due_lines = self._with_settled_lines(lines, due.join(known, "order_id", "left_semi").select("order_id"))
-        self._merge("fact_orders", marts.fact_orders_batch(marts.with_version_keys(due, keys), due_lines, as_of), ["order_id"], marts.ORDERS_CURSOR, marks)
+        self._merge_months("fact_orders", marts.fact_orders_batch(marts.with_version_keys(due, keys), due_lines, as_of), ["order_id"], marts.ORDERS_CURSOR, marks)
         yield "fact_orders"
 
         self._keep_for_later(lines, orders)
@@ -93,30 +84,11 @@ class DeltaRun(WarehouseRun):
         settled = self._prior("staged_lines").join(sent_again, "order_id", "left_semi")
         return dedupe_latest(lines.unionByName(settled), LINE_KEY, LINE_ORDER)
 
-    def _merge(self, name: str, batch: DataFrame, keys: list[str], cursor: str, marks: dict) -> None:
-        """Upsert a batch into a fact, month by month; stores what happened to each month as ``<name>_months``."""
-        spark, month = self.spark, year_month(cursor)
-        batch = self._stage(name)("batch", batch)
-        require_unique_keys(batch, keys, f"{name} batch")
-        earlier = self.previous.parts(spark, name)
-        found = replaced_keys(self._prior(name), batch, keys, self._stage(name))
-        replaced = _per_month(self._prior(name).join(found, keys, "left_semi"), month)
-        loaded = _per_month(batch, month)
-        changed = [part for part in earlier if part.value in replaced or part.value in loaded]
-        same = [part for part in earlier if part not in changed]
-        if loaded:
-            rows = batch
-            if changed:
-                target = sync_columns(spark.read.parquet(*[part.folder for part in changed]), batch)
-                rows = replace_rows(target, batch, keys, found)
-            self.stored[name] = self.state.write_parts(name, rows, month, same, dealt=bool(changed))
-        else:
-            self.state.refer(name, earlier)
-            self.stored[name] = self._prior(name)
+    def _merge_months(self, name: str, batch: DataFrame, keys: list[str], cursor: str, marks: dict) -> None:
+        """Merge a batch into a fact; stores what happened to each month as ``<name>_months``."""
+        months = self._merge(name, batch, keys, cursor)
         self.marks[name] = self._new_mark(name, cursor, marks)
-        before = {part.value: part.rows for part in earlier if part.rows}
-        months = [(m, before.get(m, 0), replaced.get(m, 0), loaded.get(m, 0)) for m in {**before, **loaded}]
-        self.state.write(f"{name}_months", spark.createDataFrame(months, MONTH_SCHEMA).coalesce(1))
+        self.state.write(f"{name}_months", self.spark.createDataFrame(months, MONTH_SCHEMA).coalesce(1))
 
     def _keep_for_later(self, lines: DataFrame, orders: DataFrame) -> None:
         self.state.write("unsettled_lines", marts.unsettled_lines(lines, orders, self._stage("unsettled_lines")))
@@ -125,11 +97,6 @@ class DeltaRun(WarehouseRun):
             self.state.refer(name, [*self.previous.parts(self.spark, name), added])
 
 
-def _per_month(rows: DataFrame, month: Column) -> dict[str | None, int]:
-    """Row counts by month: one row a month reaches the driver."""
-    return {r["month"]: r["count"] for r in rows.groupBy(month.alias("month")).count().collect()}
-
-
 def changed_months(months: DataFrame) -> DataFrame:
     """What a run did to each month of a fact, with its rows before and after."""
     after = F.col("rows_before") - F.col("replaced_rows") + F.col("loaded_rows")

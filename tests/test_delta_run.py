@@ -44,6 +44,13 @@ def test_only_changed_months_are_written(spark, states):
     assert again.parts(spark, "fact_sales") == delta.parts(spark, "fact_sales")
 
 
+def test_a_run_over_all_deliveries_leaves_unchanged_months_too(spark, states):
+    first, whole, delta, _ = states
+    for name in ("fact_sales", "fact_orders"):
+        before, after, expected = (set(s.parts(spark, name)) for s in (first, whole, delta))
+        assert before & after == before & expected != set()
+
+
 def test_full_buckets_are_written_by_month_without_a_shuffle(spark, data_root, monkeypatch):
     delivery = first_delivery(os.path.join(data_root, "odd"))
     stored = []
